@@ -1,0 +1,69 @@
+"""A table rewritten once per micro-batch, one version per batch id.
+
+``foreachBatch`` may replay a batch after a failure with the same batch id.
+Each batch therefore writes version ``<batch id>`` from the last version
+*before* it; a replay overwrites the same version from the same input, so the
+result is applied exactly once.  Readers take the newest committed version
+(the one whose ``_SUCCESS`` marker exists).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from botsift.session import join_path
+
+VERSION_PREFIX = "v="
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+        self.spark, self.root, self.keep = spark, root, keep
+        self._written: list[int] = []
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(VERSION_PREFIX):
+                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                if fs.exists(marker):
+                    out.append(int(name[len(VERSION_PREFIX):]))
+        return sorted(out)
+
+    def path(self, version: int) -> str:
+        return join_path(self.root, f"{VERSION_PREFIX}{version:012d}")
+
+    def latest_before(self, version: int) -> int | None:
+        earlier = [v for v in self.versions() if v < version]
+        return earlier[-1] if earlier else None
+
+    def read_before(self, version: int) -> DataFrame | None:
+        v = self.latest_before(version)
+        return None if v is None else self.spark.read.parquet(self.path(v))
+
+    def read_latest(self) -> DataFrame | None:
+        vs = self.versions()
+        return None if not vs else self.spark.read.parquet(self.path(vs[-1]))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(version))
+        self._written.append(version)
+        self._prune()
+
+    def _prune(self) -> None:
+        """Drop old versions this object wrote itself, keeping the newest ``keep``."""
+        fs, jvm = self._fs()
+        while len(self._written) > self.keep:
+            old = self._written.pop(0)
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(old)), True)
