@@ -302,3 +302,37 @@ REPLY_FLAG_VALUE_COUNTS_SQL = f"""
 SELECT is_reply, count(*) AS posts FROM posts WHERE user_id = ({BUSIEST_AUTHOR_SQL})
 GROUP BY is_reply ORDER BY posts DESC, is_reply ASC NULLS LAST
 """
+
+_BASE_SELECT = ACTIVITY_FEATURES_SQL.split("FROM posts")[0].replace("SELECT user_id,", "", 1)
+
+ACTIVITY_FEATURES_NOTEBOOK_SQL = f"""
+SELECT user_id, {_BASE_SELECT.strip().rstrip(',')},
+  max(hashtags_count) AS hashtags_max, max(mentions_count) AS mentions_max,
+  max(urls_count) AS urls_max, max(symbols_count) AS symbols_max
+FROM posts WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+ACTIVITY_FEATURES_EXTENDED_SQL = f"""
+WITH base AS (
+  SELECT user_id, {_BASE_SELECT.strip().rstrip(',')},
+    avg(CAST(retweet_count AS DOUBLE)) AS retweeted_by_mean, max(retweet_count) AS retweeted_by_max,
+    stddev_pop(retweet_count) AS retweeted_by_std,
+    avg(CAST(favorite_count AS DOUBLE)) AS favorited_by_mean, max(favorite_count) AS favorited_by_max,
+    stddev_pop(favorite_count) AS favorited_by_std,
+    avg(CAST(is_reply AS DOUBLE)) AS reply_to_tweet_ratio,
+    count(DISTINCT reply_to) AS reply_to_unique,
+    count(*) FILTER (WHERE is_quote) AS quotes_count,
+    count(*) AS total_rows
+  FROM posts WHERE user_id IS NOT NULL GROUP BY user_id),
+h AS (SELECT user_id, hour(created_at AT TIME ZONE 'UTC') AS v, count(*) AS n FROM posts
+      WHERE user_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, v) = 1),
+d AS (SELECT user_id, isodow(created_at AT TIME ZONE 'UTC') - 1 AS v, count(*) AS n FROM posts
+      WHERE user_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, v) = 1)
+SELECT b.* EXCLUDE (total_rows),
+  CAST(h.v AS INTEGER) AS dominating_hour, CAST(d.v AS INTEGER) AS dominating_day_of_week,
+  h.n / b.total_rows AS dominating_hour_share, d.n / b.total_rows AS dominating_dayofweek_share,
+  b.total_rows / b.langs_nunique AS tweets_per_lang
+FROM base b LEFT JOIN h USING (user_id) LEFT JOIN d USING (user_id)
+"""

@@ -123,3 +123,36 @@ s AS (SELECT c.class, p.source, count(*) AS posts, count(DISTINCT p.user_id) AS
       FROM posts p JOIN c ON c.id = p.user_id GROUP BY ALL)
 SELECT class, source, posts, authors, posts / sum(posts) OVER (PARTITION BY class) AS share FROM s
 """.format(classes=FIRST_CLASSES_SQL)
+
+
+def _duck_profile_time(col: str) -> str:
+    """DuckDB text-to-timestamp for platform or ISO time text (UTC)."""
+    return (f"CASE WHEN regexp_full_match({col}, '[A-Za-z]{{3}} [A-Za-z]{{3}} [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}} [0-9]{{4}}') "
+            f"THEN try_strptime(substr({col}, 5), '%b %d %H:%M:%S %z %Y') "
+            f"WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z') "
+            f"THEN CAST(try_strptime({col}, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMPTZ) END")
+
+
+PREPARED_ACCOUNTS_SQL = f"""
+SELECT a.*, f.label, {_duck_profile_time('a.status.created_at')} AS last_status_date
+FROM accounts a JOIN (SELECT id, label FROM account_labels
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no) = 1) f ON f.id = a.id_str
+WHERE {_duck_profile_time('a.status.created_at')} IS NOT NULL
+"""
+
+LISTED_COUNT_BANDS_SQL = f"""
+SELECT CASE WHEN listed_count < 0 THEN NULL WHEN listed_count <= 100 THEN '100'
+            WHEN listed_count <= 500 THEN '500' WHEN listed_count <= 2000 THEN '2000'
+            WHEN listed_count <= 5000 THEN '5000' WHEN listed_count <= 10000 THEN '10000'
+            WHEN listed_count IS NOT NULL THEN 'inf' END AS band,
+       count(*) AS accounts, CAST(count(*) FILTER (WHERE label = 'bot') AS BIGINT) AS bots,
+       count(*) FILTER (WHERE label = 'bot') / count(*) AS bot_share
+FROM ({PREPARED_ACCOUNTS_SQL}) GROUP BY 1
+"""
+
+BOT_SHARE_BY_SIGNUP_YEAR_SQL = f"""
+SELECT CAST(year({_duck_profile_time('created_at')} AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       count(*) AS accounts, CAST(count(*) FILTER (WHERE label = 'bot') AS BIGINT) AS bots,
+       count(*) FILTER (WHERE label = 'bot') / count(*) AS bot_share
+FROM ({PREPARED_ACCOUNTS_SQL}) GROUP BY 1
+"""

@@ -334,3 +334,29 @@ UNION ALL SELECT model, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2
 UNION ALL SELECT model, 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(n, 0), 0),
   coalesce((r0 * s0 + r1 * s1) / nullif(n, 0), 0), coalesce((f0 * s0 + f1 * s1) / nullif(n, 0), 0), n FROM g
 """
+
+_PREDICTIONS_SQL = f"""
+SELECT id_str, model, CAST(probability > 0.5 AS INTEGER) AS prediction
+FROM ({LATEST_SCORES_SQL}) WHERE probability IS NOT NULL
+"""
+
+PREDICTION_CORRELATION_SQL = f"""
+WITH p AS ({_PREDICTIONS_SQL}),
+pairs AS (SELECT a.model AS model_a, b.model AS model_b, CAST(a.prediction AS DOUBLE) AS x,
+                 CAST(b.prediction AS DOUBLE) AS y
+          FROM p a JOIN p b ON a.id_str = b.id_str AND a.model < b.model)
+SELECT model_a, model_b, count(*) AS accounts,
+       CASE WHEN count(*) >= 2 AND stddev_pop(x) > 0 AND stddev_pop(y) > 0
+            THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS r
+FROM pairs GROUP BY model_a, model_b
+"""
+
+MODEL_AGREEMENT_SQL = f"""
+WITH p AS ({LABELLED_PREDICTIONS_SQL}),
+pairs AS (SELECT a.model AS model_a, b.model AS model_b, a.prediction AS x, b.prediction AS y, a.truth
+          FROM p a JOIN p b ON a.id_str = b.id_str AND a.model < b.model)
+SELECT model_a, model_b, count(*) AS accounts, count(*) FILTER (WHERE x = y) AS agree,
+       count(*) FILTER (WHERE x <> truth AND y <> truth) AS both_wrong,
+       count(*) FILTER (WHERE x = y) / count(*) AS agree_share
+FROM pairs GROUP BY model_a, model_b
+"""
