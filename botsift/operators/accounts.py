@@ -146,3 +146,70 @@ def validate_accounts(accounts: DataFrame) -> DataFrame:
     problems = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
                          for name, cond in checks.items()])
     return (accounts.select("id_str", F.explode(F.array_compact(problems)).alias("problem")))
+
+
+def _duck_time(col: str) -> str:
+    """DuckDB text-to-timestamp for platform or ISO time text (UTC)."""
+    return (f"(CASE WHEN regexp_full_match({col}, '[A-Za-z]{{3}} [A-Za-z]{{3}} [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}} [0-9]{{4}}') "
+            f"THEN try_strptime(substr({col}, 5), '%b %d %H:%M:%S %z %Y') "
+            f"WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z') "
+            f"THEN CAST(try_strptime({col}, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMPTZ) END)")
+
+
+_DUCK_PREPARED = f"""
+SELECT a.*, f.label, {_duck_time('a.status.created_at')} AS last_status_date,
+  coalesce(nullif(a.entities.url.urls[1].expanded_url, ''), a.entities.url.urls[1].url) AS profile_url,
+  CASE WHEN a.entities.description IS NOT NULL THEN
+    len(list_filter(a.entities.description.urls, lambda x: x IS NOT NULL AND cardinality(x) > 0)) END AS n_urls,
+  {_duck_time('a.created_at')} AS created
+FROM accounts a JOIN (SELECT id, label FROM account_labels
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no) = 1) f ON f.id = a.id_str
+WHERE {_duck_time('a.status.created_at')} IS NOT NULL
+"""
+
+_DUCK_DAYS = "floor((epoch_us(last_status_date) - epoch_us(created)) / 86400000000.0)"
+
+PROFILE_FEATURES_SQL = f"""
+SELECT id_str, CAST(coalesce(label = 'bot', false) AS INTEGER) AS label,
+  CAST(protected AS INTEGER) AS protected, followers_count, friends_count, listed_count,
+  favourites_count, statuses_count, CAST(verified AS INTEGER) AS verified,
+  CAST(default_profile AS INTEGER) AS default_profile,
+  CAST(default_profile_image AS INTEGER) AS default_profile_image,
+  CAST(regexp_matches(screen_name, '\\p{{Ll}}') AS INTEGER) + CAST(regexp_matches(screen_name, '\\p{{Lu}}') AS INTEGER)
+    + CAST(regexp_matches(screen_name, '\\p{{Nd}}') AS INTEGER)
+    + CAST(regexp_matches(screen_name, '[^\\p{{Ll}}\\p{{Lu}}\\p{{Nd}}]') AS INTEGER) AS char_types,
+  CAST(location IS DISTINCT FROM '' AS INTEGER) AS has_location,
+  CAST(description IS DISTINCT FROM '' AS INTEGER) AS has_description,
+  CAST({_DUCK_DAYS} AS BIGINT) AS account_active_for_days,
+  CAST(profile_banner_url IS NOT NULL AS INTEGER) AS has_banner,
+  CAST(profile_url IS NOT NULL AS INTEGER) AS has_profile_url,
+  CAST(n_urls AS INTEGER) AS description_urls_count,
+  (statuses_count + 0.001::DOUBLE) / ({_DUCK_DAYS} + 0.001::DOUBLE) AS tweets_per_day,
+  (favourites_count + 0.001::DOUBLE) / ({_DUCK_DAYS} + 0.001::DOUBLE) AS favourites_per_day,
+  (friends_count + 0.001::DOUBLE) / (followers_count + 0.001::DOUBLE) AS fr_to_flw_ratio,
+  (favourites_count + 0.001::DOUBLE) / (statuses_count + 0.001::DOUBLE) AS faw_to_tweets_ratio,
+  (statuses_count + 0.001::DOUBLE) / (favourites_count + 0.001::DOUBLE) AS tweets_to_faw_ratio,
+  CAST(coalesce(hour(created AT TIME ZONE 'UTC') BETWEEN 0 AND 6, false) AS INTEGER) AS created_at_time_night,
+  CAST(coalesce(hour(created AT TIME ZONE 'UTC') BETWEEN 7 AND 11, false) AS INTEGER) AS created_at_time_morning,
+  CAST(coalesce(hour(created AT TIME ZONE 'UTC') BETWEEN 12 AND 18, false) AS INTEGER) AS created_at_time_day,
+  CAST(coalesce(hour(created AT TIME ZONE 'UTC') BETWEEN 19 AND 23, false) AS INTEGER) AS created_at_time_evening
+FROM ({_DUCK_PREPARED})
+"""
+
+VALIDATE_ACCOUNTS_SQL = f"""
+SELECT id_str, problem FROM (
+  SELECT id_str, 'created_at_unreadable' AS problem FROM accounts WHERE {_duck_time('created_at')} IS NULL
+  UNION ALL SELECT id_str, 'no_status' FROM accounts WHERE status IS NULL
+  UNION ALL SELECT id_str, 'status_date_unreadable' FROM accounts
+    WHERE status IS NOT NULL AND {_duck_time('status.created_at')} IS NULL
+  UNION ALL SELECT id_str, 'screen_name_null' FROM accounts WHERE screen_name IS NULL
+  UNION ALL SELECT id_str, 'profile_link_list_empty' FROM accounts
+    WHERE entities.url IS NOT NULL AND len(entities.url.urls) = 0
+  UNION ALL SELECT id_str, 'description_entity_missing' FROM accounts
+    WHERE entities IS NULL OR entities.description IS NULL
+  UNION ALL SELECT id_str, 'counter_null' FROM accounts
+    WHERE followers_count IS NULL OR friends_count IS NULL OR listed_count IS NULL
+       OR favourites_count IS NULL OR statuses_count IS NULL
+  UNION ALL SELECT id_str, 'flag_null' FROM accounts
+    WHERE protected IS NULL OR verified IS NULL OR default_profile IS NULL OR default_profile_image IS NULL)
+"""

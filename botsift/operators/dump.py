@@ -127,3 +127,46 @@ QUARANTINE_POST_DUMP_SQL = f"""
 SELECT source_file, line_no, "ID" AS raw_id, reason FROM (
   SELECT *, {_duckdb_reason()} AS reason FROM post_dump) WHERE reason IS NOT NULL
 """
+
+
+def _duckdb_list(name: str) -> str:
+    q = f'"{name}"'
+    return (f"CASE WHEN {q} = '[]' THEN CAST([] AS VARCHAR[]) "
+            f"WHEN regexp_full_match({q}, '\\[''[^'']*''(, ''[^'']*'')*\\]') "
+            f"THEN string_split({q}[3:-3], ''', ''') END")
+
+
+def _duckdb_count(name: str) -> str:
+    return f'CAST("{name}" AS BIGINT)'
+
+
+NORMALIZE_POST_DUMP_SQL = f"""
+WITH v AS (SELECT * FROM (SELECT *, {_duckdb_reason()} AS reason FROM post_dump) WHERE reason IS NULL)
+SELECT source_file, line_no, "ID" AS id, "userID" AS user_id,
+  CAST(strptime("createdAt", '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) AS created_at, source,
+  trim(lang, ' ') AS lang, text, "isReply" = 'True' AS is_reply, "isQuote" = 'True' AS is_quote,
+  "isRetweet" = 'True' AS is_retweet,
+  CASE sensitive WHEN 'True' THEN true WHEN 'False' THEN false END AS sensitive,
+  truncated = 'True' AS truncated,
+  {_duckdb_list('hashtags')} AS hashtags, {_duckdb_count('hashtagsCount')} AS hashtags_count,
+  {_duckdb_list('mentions')} AS mentions, {_duckdb_count('mentionsCount')} AS mentions_count,
+  {_duckdb_list('urls')} AS urls, {_duckdb_count('urlsCount')} AS urls_count,
+  {_duckdb_count('symbolsCount')} AS symbols_count, {_duckdb_count('mediaCount')} AS media_count,
+  {_duckdb_count('pollsCount')} AS polls_count, "replyTo" AS reply_to, "quoteOf" AS quote_of,
+  "retweetedAuthor" AS retweeted_author, {_duckdb_count('retweetCount')} AS retweet_count,
+  {_duckdb_count('favoriteCount')} AS favorite_count, {_duckdb_count('replyCount')} AS reply_count,
+  {_duckdb_count('quoteCount')} AS quote_count, {_duckdb_list('symbols')} AS symbols
+FROM v
+"""
+
+UPSERT_DUMP_INTO_POSTS_SQL = f"""
+WITH t AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC) = 1),
+s AS (SELECT * FROM ({NORMALIZE_POST_DUMP_SQL})
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_file DESC, line_no DESC) = 1)
+SELECT id, user_id, created_at, source, lang, text, is_reply, is_quote, is_retweet, sensitive, truncated,
+  hashtags, hashtags_count, mentions, mentions_count, urls, urls_count, symbols_count, media_count,
+  polls_count, reply_to, quote_of, retweeted_author, retweet_count, favorite_count, reply_count,
+  quote_count, TIMESTAMPTZ '2020-07-15 00:00:00+00' AS collected_at FROM s
+UNION ALL
+SELECT * FROM t WHERE id NOT IN (SELECT id FROM s)
+"""

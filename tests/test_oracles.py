@@ -4,6 +4,7 @@ import pytest
 
 from oracle import assert_same, data_dir
 
+from botsift.operators import accounts as accs
 from botsift.operators import activity as act
 from botsift.operators import classes as cls
 from botsift.operators import dump as dmp
@@ -43,7 +44,10 @@ CASES = {
     "bot_share_by_signup_year": (jobs.bot_share_by_signup_year, cls.BOT_SHARE_BY_SIGNUP_YEAR_SQL),
     "activity_features_extended": (jobs.activity_features_extended, act.ACTIVITY_FEATURES_EXTENDED_SQL),
     "activity_features_notebook": (jobs.activity_features_notebook, act.ACTIVITY_FEATURES_NOTEBOOK_SQL),
-    "validate_accounts": (jobs.validate_accounts, None),
+    "validate_accounts": (jobs.validate_accounts, accs.VALIDATE_ACCOUNTS_SQL),
+    "profile_features": (jobs.profile_features, accs.PROFILE_FEATURES_SQL),
+    "normalize_post_dump": (jobs.normalize_post_dump, dmp.NORMALIZE_POST_DUMP_SQL),
+    "upsert_dump_into_posts": (jobs.upsert_dump_into_posts, dmp.UPSERT_DUMP_INTO_POSTS_SQL),
 }
 ORDERED = {"preview_posts", "reply_flag_value_counts"}
 
