@@ -9,7 +9,7 @@ under Spark's threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsift.functions import hour_of, is_bot, listed_count_band, parse_profile_time
@@ -29,24 +29,26 @@ def bot_vs_human_activity(posts: DataFrame, labels: DataFrame) -> DataFrame:
                  *[F.avg(F.col(c).cast("double")).alias(c) for c in CLASS_MEANS]))
 
 
-def _with_class_share(df: DataFrame, class_totals: DataFrame) -> DataFrame:
-    return (df.join(F.broadcast(class_totals), "class")
-            .withColumn("share", F.col("posts") / F.col("_class_posts")).drop("_class_posts"))
+def _with_class_share(per_class: DataFrame) -> DataFrame:
+    """Add ``share`` = posts / all posts of the class.
 
+    ``per_class`` is already aggregated to at most classes x (24 hours or
+    clients) rows, so the per-class window runs on that small table and the
+    post-side plan is not evaluated twice.
+    """
+    total = F.sum("posts").over(Window.partitionBy("class"))
+    return per_class.withColumn("share", F.col("posts") / total)
 
-def hourly_profile_by_class(posts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Posts per (class, UTC hour) and the share of the class's posts.
 
-    The class totals table has at most two rows, so broadcasting it is bounded.
-    """
+def hourly_profile_by_class(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Posts per (class, UTC hour) and the share of the class's posts."""
     per_author_hour = (posts.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
                        .groupBy("user_id", hour_of(F.col("created_at")).alias("hour"))
                        .agg(F.count(F.lit(1)).alias("n")))
     classes = labelled_classes(labels).withColumnRenamed("id", "user_id")
     joined = per_author_hour.join(classes, "user_id", "inner")
     per_hour = joined.groupBy("class", "hour").agg(F.sum("n").alias("posts"))
-    totals = joined.groupBy("class").agg(F.sum("n").alias("_class_posts"))
-    return _with_class_share(per_hour, totals).select("class", "hour", "posts", "share")
+    return _with_class_share(per_hour).select("class", "hour", "posts", "share")
 
 
 def source_mix_by_class(posts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -57,8 +59,7 @@ def source_mix_by_class(posts: DataFrame, labels: DataFrame) -> DataFrame:
     joined = per_author_source.join(classes, "user_id", "inner")
     per_source = (joined.groupBy("class", "source")
                   .agg(F.sum("n").alias("posts"), F.count(F.lit(1)).alias("authors")))
-    totals = joined.groupBy("class").agg(F.sum("n").alias("_class_posts"))
-    return _with_class_share(per_source, totals).select("class", "source", "posts", "authors", "share")
+    return _with_class_share(per_source).select("class", "source", "posts", "authors", "share")
 
 
 def _bot_share(df: DataFrame, key: str) -> DataFrame:
