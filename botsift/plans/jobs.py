@@ -20,6 +20,7 @@ from botsift.operators import classes as cls
 from botsift.operators import dataset as ds
 from botsift.operators import dump as dmp
 from botsift.operators import labels as lab
+from botsift.operators import regularity as reg
 from botsift.operators import scores as sc
 from botsift.session import join_path, use_utc, work_dir
 from botsift.sources.tables import read_table, table_path, write_and_read
@@ -183,6 +184,16 @@ def latest_post_versions(spark: SparkSession, folder: str) -> DataFrame:
     return act.latest_post_versions(_read(spark, folder, "posts"))
 
 
+def duplicate_text_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author, the share of posts repeating a text the author already posted."""
+    return reg.duplicate_text_share(_read(spark, folder, "posts"))
+
+
+def posting_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author, regularity of the gaps between consecutive posts."""
+    return reg.posting_gap_stats(_read(spark, folder, "posts"))
+
+
 # ---- classes ----------------------------------------------------------------------
 
 def bot_vs_human_activity(spark: SparkSession, folder: str) -> DataFrame:

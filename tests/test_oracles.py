@@ -9,6 +9,7 @@ from botsift.operators import activity as act
 from botsift.operators import classes as cls
 from botsift.operators import dump as dmp
 from botsift.operators import labels as lab
+from botsift.operators import regularity as reg
 from botsift.operators import scores as sc
 from botsift.plans import jobs
 
@@ -45,6 +46,8 @@ CASES = {
     "activity_features_extended": (jobs.activity_features_extended, act.ACTIVITY_FEATURES_EXTENDED_SQL),
     "activity_features_notebook": (jobs.activity_features_notebook, act.ACTIVITY_FEATURES_NOTEBOOK_SQL),
     "validate_accounts": (jobs.validate_accounts, accs.VALIDATE_ACCOUNTS_SQL),
+    "duplicate_text_share": (jobs.duplicate_text_share, reg.DUPLICATE_TEXT_SHARE_SQL),
+    "posting_gap_stats": (jobs.posting_gap_stats, reg.POSTING_GAP_STATS_SQL),
     "profile_features": (jobs.profile_features, accs.PROFILE_FEATURES_SQL),
     "normalize_post_dump": (jobs.normalize_post_dump, dmp.NORMALIZE_POST_DUMP_SQL),
     "upsert_dump_into_posts": (jobs.upsert_dump_into_posts, dmp.UPSERT_DUMP_INTO_POSTS_SQL),
