@@ -4,10 +4,12 @@ Early stopping.  Spark's ``validationIndicatorCol`` stops at the first round
 whose gain is under a tolerance, which is not "stop after ``patience`` rounds
 without gain".  So a round budget is fitted, the validation loss of every
 prefix of the ensemble is read with ``evaluateEachIteration`` (one distributed
-pass), and the budget grows until the best round is followed by ``patience``
-rounds or the cap is reached.  The final model is refitted at the best round;
-GBT without subsampling is deterministic, so its trees equal the budget fit's
-first trees.
+pass), and the budget grows (x4) until the best round is followed by
+``patience`` rounds or the cap is reached.  GBT without subsampling is
+deterministic, so the early-stopped model is exactly the first ``best`` trees
+of the budget fit: it is scored as that prefix (margin = sum of weighted tree
+outputs, probability = 1 / (1 + exp(-2 margin)), Spark's logistic link) and no
+refit is needed.
 
 DART (dropout boosting, Rashmi and Gilad-Bachrach, 2015) has no Spark
 estimator, so each round fits one ``DecisionTreeRegressor`` on the log-loss
@@ -24,10 +26,12 @@ import math
 import random
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.models.common import KEY, LABEL, assembler, with_label
@@ -46,6 +50,7 @@ class BoostingSettings:
     seed: int = 1
     valid_share: float = 0.2
     first_budget: int = 64
+    growth: int = 4
     max_bins: int = 32
 
 
@@ -54,9 +59,59 @@ MAIN_BOOSTER = BoostingSettings()
 SMALL_BOOSTER = BoostingSettings(rate=0.1, depth=5, max_rounds=2000)
 
 
+def _weighted_sum(columns: list[Column], weights: list[float], base: float) -> Column:
+    total = F.lit(base)
+    for c, w in zip(columns, weights):
+        total = total + F.lit(w) * c
+    return total
+
+
+def _with_probability(df: DataFrame, margin: Column, scale: float) -> DataFrame:
+    """Add Spark ML's ``probability`` vector [1 - p, p] with p = sigmoid(scale * margin)."""
+    p = 1 / (1 + F.exp(-scale * margin))
+    return df.withColumn("probability", array_to_vector(F.array(1 - p, p)))
+
+
+class BoostedTrees:
+    """The first ``rounds`` trees of a fitted GBT pipeline (vector assembler + GBT)."""
+
+    def __init__(self, pipeline: PipelineModel, rounds: int, curve: list[float] | None = None):
+        self.pipeline, self.rounds, self.curve = pipeline, rounds, list(curve or [])
+
+    @property
+    def gbt(self) -> GBTClassificationModel:
+        return self.pipeline.stages[-1]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        if self.rounds >= self.gbt.getNumTrees:
+            return self.pipeline.transform(df)
+        out = self.pipeline.stages[0].transform(df)
+        cols = []
+        for i, tree in enumerate(self.gbt.trees[: self.rounds]):
+            out = tree.copy().setPredictionCol(f"_t{i}").transform(out)
+            cols.append(F.col(f"_t{i}"))
+        margin = _weighted_sum(cols, self.gbt.treeWeights[: self.rounds], 0.0)
+        scored = _with_probability(out, margin, 2.0)
+        return scored.drop(*[f"_t{i}" for i in range(self.rounds)])
+
+    def save(self, path: str) -> None:
+        """Save the pipeline and, beside it, the stopping round and validation curve."""
+        self.pipeline.write().overwrite().save(join_path(path, "model"))
+        spark = SparkSession.getActiveSession()
+        info = json.dumps({"rounds": self.rounds, "curve": self.curve})
+        spark.createDataFrame([(info,)], "stopping string").coalesce(1).write.mode("overwrite") \
+            .json(join_path(path, "stopping"))
+
+    @classmethod
+    def load(cls, path: str) -> BoostedTrees:
+        spark = SparkSession.getActiveSession()
+        info = json.loads(spark.read.json(join_path(path, "stopping")).first()["stopping"])
+        return cls(PipelineModel.load(join_path(path, "model")), info["rounds"], info["curve"])
+
+
 @dataclass
 class BoostedFit:
-    model: PipelineModel
+    model: BoostedTrees
     rounds: int
     curve: list[float] = field(default_factory=list)
 
@@ -90,25 +145,34 @@ def train_boosted(train: DataFrame, settings: BoostingSettings = MAIN_BOOSTER,
             best = best_round(curve)
             if best + s.patience <= budget or budget >= s.max_rounds:
                 break
-            budget = min(budget * 2, s.max_rounds)
-        if best < budget:
-            model = _gbt(s, best).fit(fit_rows)
+            budget = min(budget * s.growth, s.max_rounds)
     finally:
         rows.unpersist()
-    return BoostedFit(PipelineModel(stages=[vec, model]), best, curve)
+    return BoostedFit(BoostedTrees(PipelineModel(stages=[vec, model]), best, curve), best, curve)
+
+
+def boosted_importances(train: DataFrame, model: BoostedTrees, settings: BoostingSettings = MAIN_BOOSTER,
+                        features: list[str] = MODEL_FEATURES) -> np.ndarray:
+    """Each feature's share of the total split gain over the kept trees.
+
+    Spark reports gain shares for a whole fitted ensemble.  When early stopping
+    kept a strict prefix of the budget fit, the prefix is refitted on the same
+    rows (GBT is deterministic, so these are the same trees) to read its shares.
+    """
+    if model.rounds >= model.gbt.getNumTrees:
+        return model.gbt.featureImportances.toArray()
+    s = settings
+    carved = stratified_split(train.select(KEY, LABEL, *features), KEY, LABEL, s.valid_share, s.seed)
+    rows = with_label(assembler(features).transform(carved)).filter(F.col("split") == "train")
+    return _gbt(s, model.rounds).fit(rows).featureImportances.toArray()
 
 
 def save_boosted(fit: BoostedFit, path: str) -> None:
-    """Save the pipeline and, beside it, the stopping round and validation curve."""
-    fit.model.write().overwrite().save(join_path(path, "model"))
-    spark = SparkSession.getActiveSession()
-    info = json.dumps({"rounds": fit.rounds, "curve": fit.curve})
-    spark.createDataFrame([(info,)], "stopping string").coalesce(1).write.mode("overwrite") \
-        .json(join_path(path, "stopping"))
+    fit.model.save(path)
 
 
-def load_boosted(path: str) -> PipelineModel:
-    return PipelineModel.load(join_path(path, "model"))
+def load_boosted(path: str) -> BoostedTrees:
+    return BoostedTrees.load(path)
 
 
 # ---- DART -------------------------------------------------------------------------------
@@ -126,26 +190,26 @@ class DartSettings:
 
 
 class DartModel:
-    """Trees and weights of a DART ensemble; probability = sigmoid(sum of weighted outputs)."""
+    """Trees and weights of a DART ensemble; probability = sigmoid(base + sum of weighted outputs)."""
 
     def __init__(self, trees: list[DecisionTreeRegressionModel], weights: list[float],
                  features: list[str], base: float):
         self.trees, self.weights, self.features, self.base = trees, weights, features, base
 
-    def margin(self, df: DataFrame) -> DataFrame:
-        """Add ``_margin``; each tree contributes one prediction column."""
+    def transform(self, df: DataFrame) -> DataFrame:
         out = assembler(self.features).transform(df)
-        total = F.lit(self.base)
-        for i, (tree, w) in enumerate(zip(self.trees, self.weights)):
-            out = tree.setPredictionCol(f"_t{i}").transform(out)
-            total = total + F.lit(w) * F.col(f"_t{i}")
-        return out.withColumn("_margin", total)
-
-    def score(self, df: DataFrame) -> DataFrame:
-        m = self.margin(df)
-        p = 1 / (1 + F.exp(-F.col("_margin")))
-        return m.select(KEY, F.col(LABEL).cast("int").alias(LABEL), p.alias("probability"),
-                        (p > 0.5).cast("int").alias("prediction"))
+        cols = []
+        for i, tree in enumerate(self.trees):
+            out = tree.copy().setPredictionCol(f"_t{i}").transform(out)
+            cols.append(F.col(f"_t{i}"))
+        scored = _with_probability(out, _weighted_sum(cols, self.weights, self.base), 1.0)
+        return scored.drop(*[f"_t{i}" for i in range(len(self.trees))])
+
+    def feature_importances(self) -> np.ndarray:
+        total = sum((w * t.featureImportances.toArray() for t, w in zip(self.trees, self.weights)),
+                    np.zeros(len(self.features)))
+        norm = total.sum()
+        return total / norm if norm > 0 else total
 
     def save(self, path: str) -> None:
         for i, tree in enumerate(self.trees):

@@ -50,14 +50,25 @@ def score(model: Transformer, df: DataFrame, key: str = KEY, label: str = LABEL)
                       (p > 0.5).cast("int").alias("prediction"))
 
 
-def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save(model, path: str) -> None:
+    """Save a Spark ML model, or one of this package's tree ensembles."""
+    if hasattr(model, "write"):
+        model.write().overwrite().save(path)
+    else:
+        model.save(path)
 
 
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def load_like(model, path: str):
+    """Load a model saved by :func:`save` as the same kind as ``model``."""
+    if hasattr(model, "write"):
+        return PipelineModel.load(path)
+    return type(model).load(path)
+
+
 def train_rows(model_input: DataFrame) -> DataFrame:
     return model_input.filter(F.col("split") == "train")
 

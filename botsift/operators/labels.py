@@ -54,7 +54,7 @@ def unmatched_labels_and_accounts(accounts: DataFrame, labels: DataFrame) -> Dat
     ids = accounts.select(F.col("id_str").alias("id"))
     label_only = (per_id.join(ids, "id", "left_anti")
                   .select("id", F.lit("label_only").alias("side"), "lines"))
-    account_only = (ids.join(labels.select("id"), "id", "left_anti")
+    account_only = (ids.join(per_id.select("id"), "id", "left_anti")
                     .select("id", F.lit("account_only").alias("side"), F.lit(0).cast("long").alias("lines")))
     return label_only.unionByName(account_only)
 

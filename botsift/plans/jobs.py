@@ -9,6 +9,7 @@ produce a stage table also write it under the shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from botsift.operators import scores as sc
 from botsift.session import join_path, use_utc, work_dir
 from botsift.sources.tables import read_table, table_path, write_and_read
 
+log = logging.getLogger(__name__)
+
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     use_utc(spark)
@@ -244,8 +247,16 @@ def prediction_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def majority_vote(spark: SparkSession, folder: str) -> DataFrame:
-    """Majority vote of the models' predictions per labelled account."""
-    return sc.majority_vote(_labelled_predictions(spark, folder))
+    """Majority vote of the models' predictions per labelled account; writes and
+    logs the vote's per-class report rounded to four digits."""
+    out = work_dir(spark, "majority_vote")
+    votes = write_and_read(sc.majority_vote(_labelled_predictions(spark, folder)), table_path(out, "votes"))
+    report = sc.classification_report(votes, y="label", pred="vote")
+    rounded = report.select("class", *[F.round(c, 4).alias(c) for c in ("precision", "recall", "f1")], "support")
+    rounded = write_and_read(rounded, table_path(out, "vote_report"))
+    for r in rounded.orderBy("class").collect():
+        log.info("vote %-12s precision %.4f recall %.4f f1 %.4f support %d", *r)
+    return votes
 
 
 def roc_auc_by_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.models import boosting, ensemble, forests, linear
-from botsift.models.common import load, save, score, test_rows, train_rows
+from botsift.models.common import save, score, test_rows, train_rows
 from botsift.operators import dataset as ds
 from botsift.operators import scores as sc
 from botsift.plans.pipeline import BotDetectionRun, weighted_f1
@@ -53,13 +53,8 @@ def _fit_and_score(spark: SparkSession, folder: str, name: str, fit) -> DataFram
     run = _run(spark, folder, name)
     mi = run.model_input()
     model = fit(train_rows(mi))
-    path = join_path(run.out, f"{name}_model")
-    if isinstance(model, boosting.DartModel):
-        model.save(path)
-        scores = model.score(test_rows(mi))
-    else:
-        save(model, path)
-        scores = score(model, test_rows(mi))
+    save(model, join_path(run.out, f"{name}_model"))
+    scores = score(model, test_rows(mi))
     write_table(scores, table_path(run.out, f"{name}_scores"))
     scores = spark.read.parquet(table_path(run.out, f"{name}_scores"))
     _report(scores, run.out, name)
@@ -116,7 +111,8 @@ def train_ridge_cv(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
     """Global feature ranking of the boosted model."""
     run = _run(spark, folder, "importance")
-    return ensemble.feature_importance(run.model(), MODEL_FEATURES, top)
+    weights = boosting.boosted_importances(train_rows(run.model_input()), run.model(), run.booster)
+    return ensemble.feature_importance(weights, MODEL_FEATURES, top)
 
 
 def cross_validate_boosted(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,4 +152,4 @@ def select_best_model(spark: SparkSession, folder: str) -> DataFrame:
 def score_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """Save six fitted models, load them back and add one prediction column per model."""
     run = _run(spark, folder, "saved_models")
-    return ensemble.score_saved(run, load)
+    return ensemble.score_saved(run)

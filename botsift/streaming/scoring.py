@@ -9,11 +9,11 @@ exactly-once output across restarts.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from botsift.models.boosting import BoostedTrees
 from botsift.models.common import bot_probability
 from botsift.operators import accounts as acc
 from botsift.operators import dataset as ds
@@ -28,7 +28,7 @@ def featurise_accounts(accounts: DataFrame, labels: DataFrame, activity: DataFra
     return joined.select("id_str", "label", *MODEL_FEATURES)
 
 
-def score_features(model: PipelineModel, features: DataFrame) -> DataFrame:
+def score_features(model, features: DataFrame) -> DataFrame:
     p = bot_probability("probability")
     return model.transform(features).select("id_str", p.alias("probability"),
                                             (p > 0.5).cast("int").alias("prediction"))
@@ -37,7 +37,7 @@ def score_features(model: PipelineModel, features: DataFrame) -> DataFrame:
 def start_scoring_stream(spark: SparkSession, source: str, labels: DataFrame, activity: DataFrame,
                          model_path: str, out: str, files_per_batch: int = 1) -> StreamingQuery:
     """Start (or resume) scoring account Parquet files arriving in ``source``."""
-    model = PipelineModel.load(model_path)
+    model = BoostedTrees.load(model_path)
     accounts = (spark.readStream.schema(ACCOUNT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
                 .parquet(source))
     scored = score_features(model, featurise_accounts(accounts, labels, activity))

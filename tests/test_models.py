@@ -96,11 +96,11 @@ def test_dart_and_forests_beat_majority_and_survive_reload(spark, planted):
     train, test = planted.filter(F.col("split") == "train"), planted.filter(F.col("split") == "test")
     out = work_dir(spark, "model-test")
     dart = boosting.train_dart(train, boosting.DartSettings(rounds=8, depth=4, rate=0.3), FEATURES)
-    acc, majority = accuracy(dart.score(test))
+    acc, majority = accuracy(score(dart, test))
     assert acc > majority
     dart.save(join_path(out, "dart"))
-    again = boosting.DartModel.load(join_path(out, "dart")).score(test)
-    assert dart.score(test).exceptAll(again).count() == 0
+    again = score(boosting.DartModel.load(join_path(out, "dart")), test)
+    assert score(dart, test).exceptAll(again).count() == 0
     for settings in (forests.ForestSettings(trees=10, depth=5), forests.ForestSettings(trees=10, depth=5, bootstrap=False)):
         model = forests.train_forest(train, settings, FEATURES)
         acc, majority = accuracy(score(model, test))
@@ -135,3 +135,19 @@ def test_pipeline_report_beats_majority(spark):
     again = BotDetectionRun(spark, folder, run.out, booster=run.booster)
     again.report()
     assert again.written == [] and "report" in again.reused
+
+
+def test_truncated_ensemble_equals_refit(spark, planted):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.classification import GBTClassifier
+    from botsift.models.common import assembler, with_label
+    train, test = planted.filter(F.col("split") == "train"), planted.filter(F.col("split") == "test")
+    vec = assembler(FEATURES)
+    rows = with_label(vec.transform(train))
+    full = GBTClassifier(featuresCol="features", labelCol="_y", maxIter=12, maxDepth=3, stepSize=0.1).fit(rows)
+    part = GBTClassifier(featuresCol="features", labelCol="_y", maxIter=5, maxDepth=3, stepSize=0.1).fit(rows)
+    prefix = boosting.BoostedTrees(PipelineModel(stages=[vec, full]), 5)
+    a = {r["id_str"]: r["probability"] for r in score(prefix, test).collect()}
+    b = {r["id_str"]: r["probability"] for r in score(PipelineModel(stages=[vec, part]), test).collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) < 1e-12 for k in a)

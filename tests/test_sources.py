@@ -106,3 +106,33 @@ def test_posts_json_and_shards(spark):
     union = files.union_shards([shard_a, shard_b])
     assert union.columns == POST_COLUMNS and union.count() == 4
     assert union.filter(F.col("polls_count").isNull()).count() == 4
+
+
+def test_upsert_is_idempotent(spark):
+    from botsift.operators import dump as dmp
+    from botsift.operators.activity import latest_post_versions
+    from botsift.session import join_path
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = work_dir(spark, "upsert-test")
+    target = join_path(out, "posts.parquet")
+    latest_post_versions(spark.read.parquet(os.path.join(data, "posts.parquet"))).write.parquet(target)
+    dump = spark.read.parquet(os.path.join(data, "post_dump.parquet"))
+    once = dmp.upsert_into_table(spark, dump, target, join_path(out, "q1")).collect()
+    twice = dmp.upsert_into_table(spark, dump, target, join_path(out, "q2"))
+    assert twice.count() == len(once) == twice.select("id").distinct().count()
+    assert twice.exceptAll(spark.createDataFrame(once, twice.schema)).count() == 0
+
+
+def test_compaction_writes_fewer_files_and_overwrites(spark):
+    from botsift.session import join_path
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    posts = spark.read.parquet(os.path.join(data, "posts.parquet"))
+    out = work_dir(spark, "compact-test")
+    posts.repartition(10).write.parquet(join_path(out, "shards/a"))
+    posts.drop("quote_of").repartition(4).write.parquet(join_path(out, "shards/b"))
+    for _ in range(2):
+        got = files.compact_shards(spark, join_path(out, "shards/*"), join_path(out, "compacted"))
+    assert got.count() == 2 * posts.count()
+    assert got.columns == POST_COLUMNS
+    n_files = len([f for f in os.listdir(local_path(join_path(out, "compacted"))) if f.endswith(".parquet")])
+    assert n_files < 14
