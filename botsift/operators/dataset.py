@@ -28,6 +28,11 @@ def join_features(profile: DataFrame, activity: DataFrame) -> DataFrame:
     return profile.join(activity.withColumnRenamed("user_id", "id_str"), "id_str", "inner")
 
 
+def attach_features(features: DataFrame, extra: DataFrame, key: str = "user_id") -> DataFrame:
+    """Add per-account columns from ``extra``, keeping every row of ``features``."""
+    return features.join(extra, key, "left")
+
+
 def _zero(field: T.StructField) -> Column:
     c = F.col(field.name)
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
