@@ -98,7 +98,7 @@ def stratified_split(df: DataFrame, key: str = "id_str", label: str = "label",
     for c, q in quota.items():
         limit = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(limit)
     split = F.when(F.col("_rank") <= limit, "test").otherwise("train")
-    return ranked.withColumn("split", split).drop("_rank")
+    return ranked.select(*df.columns, split.alias("split"))
 
 
 def stratified_folds(df: DataFrame, k: int = 4, key: str = "id_str", label: str = "label",
@@ -106,7 +106,7 @@ def stratified_folds(df: DataFrame, k: int = 4, key: str = "id_str", label: str
     """Add ``fold`` 0..k-1: within a class fold sizes differ by at most one, the
     larger folds first; a seeded shuffle decides membership."""
     ranked = rank_within_class(df, key, label, seed, f"folds{k}", buckets)
-    return ranked.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_rank")
+    return ranked.select(*df.columns, ((F.col("_rank") - 1) % k).cast("int").alias("fold"))
 
 
 def build_model_input(profile: DataFrame, activity: DataFrame, test_size: float = 0.2,
