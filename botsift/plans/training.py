@@ -7,6 +7,7 @@ the table the job is about.  Metrics are logged and written beside the model.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,23 @@ from botsift.operators import dataset as ds
 from botsift.operators import scores as sc
 from botsift.plans.pipeline import BotDetectionRun, weighted_f1
 from botsift.schemas import MODEL_FEATURES
-from botsift.session import join_path, work_dir
-from botsift.sources.tables import table_path, write_table
+from botsift.session import join_path, shared_dir, work_dir
+from botsift.sources.tables import is_complete, table_path, write_table
 
 log = logging.getLogger(__name__)
 
 
-def _run(spark: SparkSession, folder: str, name: str) -> BotDetectionRun:
-    return BotDetectionRun(spark, folder, work_dir(spark, name))
+def application_run(spark: SparkSession, folder: str) -> BotDetectionRun:
+    """The application's run over ``folder``.
+
+    Jobs of one Spark application share the run's committed stage tables
+    (model input, boosted model, out-of-fold predictions), the way a restarted
+    run reuses them, so the boosted model is fitted once per application and
+    input, not once per job.
+    """
+    key = hashlib.sha1(folder.encode()).hexdigest()[:16]
+    out = join_path(shared_dir(spark), "botsift", "runs", spark.sparkContext.applicationId, key)
+    return BotDetectionRun(spark, folder, out)
 
 
 def _report(scores: DataFrame, out: str, name: str) -> DataFrame:
@@ -39,18 +49,18 @@ def _report(scores: DataFrame, out: str, name: str) -> DataFrame:
 
 def detect_bots(spark: SparkSession, folder: str) -> DataFrame:
     """Whole run: label, clean, featurise, split, train, score and report."""
-    return _run(spark, folder, "detect_bots").report()
+    return application_run(spark, folder).report()
 
 
 def train_and_report_boosted(spark: SparkSession, folder: str) -> DataFrame:
     """Train the early-stopped boosted model, save it, write test scores and report."""
-    run = _run(spark, folder, "boosted")
+    run = application_run(spark, folder)
     run.report()
     return run.test_scores()
 
 
 def _fit_and_score(spark: SparkSession, folder: str, name: str, fit) -> DataFrame:
-    run = _run(spark, folder, name)
+    run = application_run(spark, folder)
     mi = run.model_input()
     model = fit(train_rows(mi))
     save(model, join_path(run.out, f"{name}_model"))
@@ -86,7 +96,7 @@ def train_unbagged_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """L2 logistic regression on standardised features; returns its coefficients."""
-    run = _run(spark, folder, "logistic")
+    run = application_run(spark, folder)
     mi = run.model_input()
     model, coefficients = linear.train_logistic(mi)
     save(model, join_path(run.out, "logistic_model"))
@@ -97,7 +107,7 @@ def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_ridge_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge classifier with leave-one-out choice of the penalty; returns its terms."""
-    run = _run(spark, folder, "ridge")
+    run = application_run(spark, folder)
     mi = run.model_input()
     moments = ds.feature_moments(mi, MODEL_FEATURES)
     ds.save_moments(spark, moments, join_path(run.out, "scaling.json"))
@@ -110,23 +120,24 @@ def train_ridge_cv(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
     """Global feature ranking of the boosted model."""
-    run = _run(spark, folder, "importance")
+    run = application_run(spark, folder)
     weights = boosting.boosted_importances(train_rows(run.model_input()), run.model(), run.booster)
     return ensemble.feature_importance(weights, MODEL_FEATURES, top)
 
 
 def cross_validate_boosted(spark: SparkSession, folder: str) -> DataFrame:
     """3-fold stratified cross-validated log loss of a 100-round depth-2 booster."""
-    run = _run(spark, folder, "cross_validate")
+    run = application_run(spark, folder)
     return ensemble.cross_validate_log_loss(train_rows(run.model_input()), k=3)
 
 
 def out_of_fold_stack(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold 0/1 predictions of five base learners over four folds."""
-    run = _run(spark, folder, "stack")
-    oof = ensemble.out_of_fold(run.model_input(), k=4, out=run.out)
-    write_table(oof, table_path(run.out, "out_of_fold"))
-    return spark.read.parquet(table_path(run.out, "out_of_fold"))
+    run = application_run(spark, folder)
+    path = table_path(run.out, "out_of_fold")
+    if not is_complete(spark, path):
+        write_table(ensemble.out_of_fold(run.model_input(), k=4, out=run.out), path)
+    return spark.read.parquet(path)
 
 
 def train_stack_meta(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +153,7 @@ def train_stack_meta(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_best_model(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated AUC leaderboard; the leader is refitted, saved and scores the test rows."""
-    run = _run(spark, folder, "select")
+    run = application_run(spark, folder)
     board, leader = ensemble.select_model(run.model_input())
     save(leader, join_path(run.out, "leader_model"))
     write_table(score(leader, test_rows(run.model_input())), table_path(run.out, "leader_scores"))
@@ -151,5 +162,5 @@ def select_best_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """Save six fitted models, load them back and add one prediction column per model."""
-    run = _run(spark, folder, "saved_models")
+    run = application_run(spark, folder)
     return ensemble.score_saved(run)
