@@ -9,7 +9,6 @@ in local mode and names no folder at all.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,7 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a folder shared by all executors"
             )
         path = tempfile.mkdtemp(prefix="botsift-")
-    spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
@@ -81,12 +81,3 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut a long lineage with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
-
-
-def scale_partitions(rows: int, rows_per_partition: int = 200_000, minimum: int = 1) -> int:
-    """Partition count that keeps roughly ``rows_per_partition`` rows per task."""
-    return max(minimum, -(-int(rows) // rows_per_partition))
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}

@@ -10,7 +10,6 @@ exactly-once output across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsift.models.boosting import BoostedTrees

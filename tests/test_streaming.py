@@ -1,7 +1,6 @@
 """Streaming jobs on small post files the tests land one by one, with a restart."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
