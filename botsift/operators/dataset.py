@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botsift.schemas import MODEL_FEATURES
+from botsift.session import checkpointed
 
 DEFAULT_BUCKETS = 4096
 
@@ -111,10 +112,14 @@ def stratified_folds(df: DataFrame, k: int = 4, key: str = "id_str", label: str
 
 def build_model_input(profile: DataFrame, activity: DataFrame, test_size: float = 0.2,
                       seed: int = 1) -> DataFrame:
-    """Join, zero-fill and split: the table every learner trains and tests on."""
-    joined = fill_zero(join_features(profile, activity))
-    cols = ["id_str", "label", *MODEL_FEATURES]
-    return stratified_split(joined.select(*cols), "id_str", "label", test_size, seed)
+    """Join, zero-fill and split: the table every learner trains and tests on.
+
+    The split reads its input three times (class counts, bucket counts, row
+    ranks), so the joined features are checkpointed once to the shared folder
+    instead of re-running the post aggregation for each read.
+    """
+    joined = fill_zero(join_features(profile, activity)).select("id_str", "label", *MODEL_FEATURES)
+    return stratified_split(checkpointed(joined), "id_str", "label", test_size, seed)
 
 
 def feature_moments(df: DataFrame, features: Sequence[str], train_col: str = "split",
