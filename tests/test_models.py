@@ -151,3 +151,22 @@ def test_truncated_ensemble_equals_refit(spark, planted):
     b = {r["id_str"]: r["probability"] for r in score(PipelineModel(stages=[vec, part]), test).collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) < 1e-12 for k in a)
+
+
+def test_out_of_fold_never_sees_its_rows(spark):
+    """With random labels, a memorising learner is right on rows it trained on and
+    at chance elsewhere; out-of-fold columns must look like chance."""
+    from botsift.models import ensemble
+    from botsift.schemas import MODEL_FEATURES
+    rng = np.random.default_rng(11)
+    n = 240
+    x = rng.normal(size=(n, len(MODEL_FEATURES)))
+    y = rng.integers(0, 2, n)
+    rows = [(f"{i:04d}", int(y[i]), *map(float, x[i])) for i in range(n)]
+    schema = "id_str string, label int, " + ", ".join(f"{c} double" for c in MODEL_FEATURES)
+    mi = ds.stratified_split(spark.createDataFrame(rows, schema), test_size=0.25, seed=5, buckets=4)
+    memoriser = ensemble.BaseLearner("memo", "forest", 1, bootstrap=False, depth=20)
+    oof = ensemble.out_of_fold(mi, k=4, learners=[memoriser])
+    train = oof.filter(F.col("split") == "train")
+    acc = train.agg(F.avg((F.col("memo") == F.col("label")).cast("double"))).first()[0]
+    assert oof.count() == n and 0.3 < acc < 0.7
