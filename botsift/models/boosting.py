@@ -97,14 +97,14 @@ class BoostedTrees:
     def save(self, path: str) -> None:
         """Save the pipeline and, beside it, the stopping round and validation curve."""
         self.pipeline.write().overwrite().save(join_path(path, "model"))
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.active()
         info = json.dumps({"rounds": self.rounds, "curve": self.curve})
         spark.createDataFrame([(info,)], "stopping string").coalesce(1).write.mode("overwrite") \
             .json(join_path(path, "stopping"))
 
     @classmethod
     def load(cls, path: str) -> BoostedTrees:
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.active()
         info = json.loads(spark.read.json(join_path(path, "stopping")).first()["stopping"])
         return cls(PipelineModel.load(join_path(path, "model")), info["rounds"], info["curve"])
 
@@ -214,14 +214,14 @@ class DartModel:
     def save(self, path: str) -> None:
         for i, tree in enumerate(self.trees):
             tree.write().overwrite().save(join_path(path, f"tree_{i:04d}"))
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.active()
         meta = json.dumps({"weights": self.weights, "features": self.features, "base": self.base})
         spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite") \
             .json(join_path(path, "ensemble"))
 
     @classmethod
     def load(cls, path: str) -> DartModel:
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.active()
         meta = json.loads(spark.read.json(join_path(path, "ensemble")).first()["meta"])
         trees = [DecisionTreeRegressionModel.load(join_path(path, f"tree_{i:04d}"))
                  for i in range(len(meta["weights"]))]
