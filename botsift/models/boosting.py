@@ -9,7 +9,7 @@ pass), and the budget grows (x4) until the best round is followed by
 deterministic, so the early-stopped model is exactly the first ``best`` trees
 of the budget fit: it is scored as that prefix (margin = sum of weighted tree
 outputs, probability = 1 / (1 + exp(-2 margin)), Spark's logistic link) and no
-refit is needed.
+refit is needed unless the prefix is longer than ``PREFIX_LIMIT`` trees.
 
 DART (dropout boosting, Rashmi and Gilad-Bachrach, 2015) has no Spark
 estimator, so each round fits one ``DecisionTreeRegressor`` on the log-loss
@@ -54,6 +54,10 @@ class BoostingSettings:
     max_bins: int = 32
 
 
+# Longest tree prefix scored by chaining per-tree transforms; beyond it the
+# early-stopped model is refitted at its best round instead.
+PREFIX_LIMIT = 400
+
 # Named presets: the main model and the faster small-tree variant (at most 32 leaves).
 MAIN_BOOSTER = BoostingSettings()
 SMALL_BOOSTER = BoostingSettings(rate=0.1, depth=5, max_rounds=2000)
@@ -146,6 +150,10 @@ def train_boosted(train: DataFrame, settings: BoostingSettings = MAIN_BOOSTER,
             if best + s.patience <= budget or budget >= s.max_rounds:
                 break
             budget = min(budget * s.growth, s.max_rounds)
+        if PREFIX_LIMIT < best < budget:
+            # A long prefix would chain one tree transform per round into the
+            # scoring plan; past the limit a refit at the best round is cheaper.
+            model = _gbt(s, best).fit(fit_rows)
     finally:
         rows.unpersist()
     return BoostedFit(BoostedTrees(PipelineModel(stages=[vec, model]), best, curve), best, curve)
