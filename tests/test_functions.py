@@ -109,6 +109,7 @@ def test_parse_list(spark):
 
 
 def dump_row(**over):
+    """A dump record made up for these tests; ``over`` replaces fields with broken values."""
     base = {c: None for c in DUMP_COLUMNS}
     base.update({"ID": "1", "userID": "22", "createdAt": "2020-06-01 10:00:00", "isReply": "False",
                  "isQuote": "False", "isRetweet": "True", "truncated": "False", "hashtags": "[]",

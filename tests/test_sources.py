@@ -15,6 +15,7 @@ UTC = dt.timezone.utc
 
 
 def test_accounts_jsonl_keeps_ids_and_nested_nulls(spark):
+    # Made-up profiles: a 19-digit id, zero-padded id, emoji and quotes in text.
     folder = local_path(work_dir(spark, "jsonl-test"))
     os.makedirs(folder)
     rows = [
@@ -54,6 +55,7 @@ def write_dump(path, records, encoding):
 
 
 def dump_record(i, text):
+    """A made-up dump record whose text carries the awkward characters under test."""
     rec = [f"v{i}_{c}" for c in DUMP_COLUMNS]
     rec[DUMP_COLUMNS.index("text")] = text
     rec[DUMP_COLUMNS.index("lang")] = None

@@ -14,6 +14,7 @@ T0 = dt.datetime(2020, 3, 1, tzinfo=UTC)
 
 
 def post(i, user, created_h, collected_h, source="web", lang="en", media=1):
+    """A made-up post for these tests."""
     row = {f.name: None for f in POST_SCHEMA.fields}
     row.update({"id": f"{i}", "user_id": user, "source": source, "lang": lang, "is_reply": i % 2 == 0,
                 "is_quote": False, "is_retweet": i % 3 == 0, "truncated": False, "hashtags_count": i % 4,
