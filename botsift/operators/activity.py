@@ -1,11 +1,14 @@
 """Posting-behaviour features and post-table reports.
 
 Every per-author feature set is ONE grouped aggregation over the post table:
-Spark plans a partial aggregate in each scan task (map-side combine), one
-exchange on ``user_id`` and a final aggregate.  A very active author — one
-account may own a third of all posts — therefore costs one partial row per
-task, not one hot task.  Busiest hour and weekday come from 24 + 7 conditional
-counts inside that same aggregation, so they add no shuffle and no join.
+Spark plans a partial aggregate in each scan task (map-side combine), an
+exchange on ``user_id`` and a final aggregate; the exact distinct counts of
+clients and languages add Catalyst's distinct rewrite (an expand and one more
+exchange on author and value, itself combined map-side).  A very active
+author — one account may own a third of all posts — therefore costs a few
+partial rows per task, not one hot task.  Busiest hour and weekday come from
+24 + 7 conditional counts inside that same aggregation, so they add no shuffle
+and no join.
 """
 
 from __future__ import annotations
