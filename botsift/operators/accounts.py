@@ -213,3 +213,25 @@ SELECT id_str, problem FROM (
   UNION ALL SELECT id_str, 'flag_null' FROM accounts
     WHERE protected IS NULL OR verified IS NULL OR default_profile IS NULL OR default_profile_image IS NULL)
 """
+
+PROFILE_FEATURES_NOTEBOOK_SQL = f"""
+SELECT id_str, CAST(coalesce(label = 'bot', false) AS INTEGER) AS label,
+  followers_count, friends_count, listed_count, favourites_count, statuses_count,
+  verified, default_profile, default_profile_image,
+  CAST(regexp_matches(screen_name, '\\p{{Ll}}') AS INTEGER) + CAST(regexp_matches(screen_name, '\\p{{Lu}}') AS INTEGER)
+    + CAST(regexp_matches(screen_name, '\\p{{Nd}}') AS INTEGER)
+    + CAST(regexp_matches(screen_name, '[^\\p{{Ll}}\\p{{Lu}}\\p{{Nd}}]') AS INTEGER) AS char_types,
+  location IS DISTINCT FROM '' AS has_location, description IS DISTINCT FROM '' AS has_description,
+  CASE WHEN hour(created AT TIME ZONE 'UTC') <= 6 THEN 'night' WHEN hour(created AT TIME ZONE 'UTC') <= 11 THEN 'morning'
+       WHEN hour(created AT TIME ZONE 'UTC') <= 18 THEN 'day' WHEN hour(created AT TIME ZONE 'UTC') <= 23 THEN 'evening'
+  END AS created_at_time,
+  CAST({_DUCK_DAYS} AS BIGINT) AS account_active_for_days,
+  profile_banner_url IS NOT NULL AS has_banner, profile_url IS NOT NULL AS has_profile_url,
+  CAST(n_urls AS INTEGER) AS description_urls_count,
+  statuses_count / ({_DUCK_DAYS} + 1e-7::DOUBLE) AS tweets_per_day,
+  favourites_count / ({_DUCK_DAYS} + 1e-7::DOUBLE) AS favourites_per_day,
+  friends_count / (followers_count + 1e-7::DOUBLE) AS fr_to_flw_ratio,
+  favourites_count / (statuses_count + 1e-7::DOUBLE) AS faw_to_tweets_ratio,
+  statuses_count / (favourites_count + 1e-7::DOUBLE) AS tweets_to_faw_ratio
+FROM ({_DUCK_PREPARED})
+"""
