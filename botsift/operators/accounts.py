@@ -235,3 +235,12 @@ SELECT id_str, CAST(coalesce(label = 'bot', false) AS INTEGER) AS label,
   statuses_count / (favourites_count + 1e-7::DOUBLE) AS tweets_to_faw_ratio
 FROM ({_DUCK_PREPARED})
 """
+
+PREPARE_LABELLED_ACCOUNTS_SQL = f"""
+SELECT id_str, label, name, screen_name, location, description, created_at, followers_count,
+  friends_count, listed_count, favourites_count, statuses_count, protected, verified,
+  default_profile, default_profile_image, profile_banner_url, last_status_date, profile_url,
+  list_transform(list_filter(entities.description.urls, lambda x: x IS NOT NULL AND cardinality(x) > 0),
+                 lambda x: x['expanded_url']) AS description_urls
+FROM ({_DUCK_PREPARED})
+"""

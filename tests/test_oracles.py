@@ -49,6 +49,7 @@ CASES = {
     "duplicate_text_share": (jobs.duplicate_text_share, reg.DUPLICATE_TEXT_SHARE_SQL),
     "posting_gap_stats": (jobs.posting_gap_stats, reg.POSTING_GAP_STATS_SQL),
     "profile_features": (jobs.profile_features, accs.PROFILE_FEATURES_SQL),
+    "prepare_labelled_accounts": (jobs.prepare_labelled_accounts, accs.PREPARE_LABELLED_ACCOUNTS_SQL),
     "profile_features_notebook": (jobs.profile_features_notebook, accs.PROFILE_FEATURES_NOTEBOOK_SQL),
     "normalize_post_dump": (jobs.normalize_post_dump, dmp.NORMALIZE_POST_DUMP_SQL),
     "upsert_dump_into_posts": (jobs.upsert_dump_into_posts, dmp.UPSERT_DUMP_INTO_POSTS_SQL),
