@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm.cells import compare_in_cells
-from botsift.llm.common import run_dir, table, written
+from botsift.llm.common import join_by_size, run_dir, table, written
 from botsift.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -150,18 +150,33 @@ def near_duplicates(docs: DataFrame, folder: str, *, doc_id: str = "doc_id", tex
                     words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Each document's ``doc_id``, signed ``print`` and ``component_id``, the smallest id that it is linked to, through others too.
 
+    ``text_hash`` tells rows of one id apart, and ``root`` names the component
+    where ids repeat.
+
     Repeated rows stay and share a component.  Texts without words, null ones
     too, have fingerprint 0, which is linked like any other.  A null id never
     names a component; one of null ids alone is null.  Steps are written to
     ``folder``.
     """
-    prints = written(docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), words).alias("print")), folder, "prints")
+    prints = written(docs.select(
+        F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), fingerprints(F.col(text), words).alias("print")), folder, "prints")
     distinct = written(prints.groupBy("print").agg(F.min("doc_id").alias("least")), folder, "distinct")
     roots = components(near_links(distinct.select("print"), folder, max_bits), folder)
     rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "least", F.coalesce("root", "print").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-    return prints.join(named.select("print", "component_id"), "print").select("doc_id", "print", "component_id")
+    return prints.join(named.select("print", "root", "component_id"), "print").select("doc_id", "text_hash", "print", "root", "component_id")
+
+
+def one_of_each(docs: DataFrame, folder: str, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each component, one row with the smallest id."""
+    own = F.struct("doc_id", "text_hash")
+    rows = near_duplicates(docs, folder, words=words, max_bits=max_bits).groupBy("root", "doc_id", "text_hash").count()
+    kept = written(rows.groupBy("root").agg(F.min_by(F.struct("doc_id", "text_hash", "count"), own).alias("kept")), folder, "kept")
+    kept = kept.select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash"), F.col("kept.count").alias("_kept_rows"))
+    found = join_by_size(docs, kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]) & (F.xxhash64(docs["text"]) == kept["_kept_hash"]), "inner")
+    repeated = found.where("_kept_rows > 1").dropDuplicates(["_kept_id", "_kept_hash"])
+    return found.where("_kept_rows = 1").union(repeated).select(*(docs[c] for c in docs.columns))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ as one.  The result equals encoding the whole text at once.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -176,10 +177,15 @@ def shipped_encoding(spark: SparkSession, path: str) -> Callable[[], tiktoken.En
     return lambda: tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=parts.value[0], special_tokens=parts.value[1])
 
 
-def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str) -> DataFrame:
+def default_tokenizer() -> str:
+    """The byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     docs = table(spark, folder, "documents")
-    found = docs.select("doc_id", round_trip(F.col("text"), shipped_encoding(spark, tokenizer)).alias("found"))
+    found = docs.select("doc_id", round_trip(F.col("text"), shipped_encoding(spark, tokenizer or default_tokenizer())).alias("found"))
     return found.select(
         "doc_id",
         F.size("found.ids").cast("long").alias("n_tokens"),
