@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from botsift.schemas import DUMP_COLUMNS
 
-ID_RE = r"^[0-9]{1,19}$"
-COUNT_RE = r"^[0-9]{1,18}$"
-DUMP_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ID_RE = r"^[0-9]{1,19}\z"
+COUNT_RE = r"^[0-9]{1,18}\z"
+DUMP_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DUMP_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A list written as Python-style text: [] or ['a', 'b'] with items free of quotes.
-LIST_RE = r"^\['[^']*'(, '[^']*')*\]$"
+LIST_RE = r"^\['[^']*'(, '[^']*')*\]\z"
 
 FLAG_COLUMNS = ["isReply", "isQuote", "isRetweet", "truncated"]
 OPTIONAL_ID_COLUMNS = ["replyTo", "quoteOf", "retweetedAuthor"]

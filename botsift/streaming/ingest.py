@@ -28,15 +28,16 @@ def start_dump_ingest(spark: SparkSession, source: str, out: str, files_per_batc
                     nullValue=NO_NULL_TEXT, ignoreLeadingWhiteSpace=False,
                     ignoreTrailingWhiteSpace=False, maxFilesPerTrigger=files_per_batch)
            .csv(source)
-           .select(*DUMP_COLUMNS, F.col("_metadata.file_name").alias("source_file")))
+           .select(*DUMP_COLUMNS, F.col("_metadata.file_name").alias("source_file"),
+                   F.col("_metadata.file_path").alias("_file")))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         numbered = batch.withColumn("_mid", F.monotonically_increasing_id()).persist()
-        firsts = numbered.groupBy("source_file").agg(F.min("_mid").alias("_first"))
+        firsts = numbered.groupBy("_file").agg(F.min("_mid").alias("_first"))
         # One row per file of the batch: bounded, so it is broadcast.
-        records = (numbered.join(F.broadcast(firsts), "source_file")
+        records = (numbered.join(F.broadcast(firsts), "_file")
                    .withColumn("line_no", F.col("_mid") - F.col("_first") + 1)
-                   .drop("_mid", "_first"))
+                   .drop("_mid", "_first", "_file"))
         valid, rejects = split_dump(records)
         valid.write.mode("overwrite").parquet(join_path(out, "posts", f"batch={batch_id}"))
         rejects.write.mode("overwrite").parquet(join_path(out, "quarantine", f"batch={batch_id}"))

@@ -138,3 +138,11 @@ def test_compaction_writes_fewer_files_and_overwrites(spark):
     assert got.columns == POST_COLUMNS
     n_files = len([f for f in os.listdir(local_path(join_path(out, "compacted"))) if f.endswith(".parquet")])
     assert n_files < 14
+
+
+def test_record_numbers_of_equal_file_names(spark, tmp_path):
+    for folder in ("x", "y"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.csv").write_text("1,2\n3,4\n")
+    found = files.read_post_dump_csv(spark, str(tmp_path / "*"))
+    assert sorted(r.line_no for r in found.collect()) == [1, 1, 2, 2]
