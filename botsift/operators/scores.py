@@ -161,7 +161,9 @@ def model_names(df: DataFrame) -> list[str]:
 
 
 def _wide(df: DataFrame, models: list[str], extra: list[str]) -> DataFrame:
-    return (df.groupBy("id_str", *extra).pivot("model", models).agg(F.first("prediction")))
+    """One row per account; the prediction of the i-th model is in column ``p{i}``, whatever the model's name."""
+    wide = df.groupBy("id_str", *extra).pivot("model", models).agg(F.first("prediction"))
+    return wide.toDF("id_str", *extra, *(f"p{i}" for i in range(len(models))))
 
 
 def prediction_correlation(preds: DataFrame, models: list[str] | None = None) -> DataFrame:
@@ -171,8 +173,9 @@ def prediction_correlation(preds: DataFrame, models: list[str] | None = None) ->
     wide = _wide(preds, models, [])
     aggs, pairs = [], list(combinations(models, 2))
     for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
+        pa, pb = (F.col(f"p{models.index(m)}") for m in (a, b))
+        both = pa.isNotNull() & pb.isNotNull()
+        x, y = F.when(both, pa.cast("double")), F.when(both, pb.cast("double"))
         aggs += [F.count(x).alias(f"n{i}"), F.covar_pop(x, y).alias(f"c{i}"),
                  F.stddev_pop(x).alias(f"sx{i}"), F.stddev_pop(y).alias(f"sy{i}")]
     if not pairs:
@@ -197,10 +200,11 @@ def model_agreement(lp: DataFrame, models: list[str] | None = None) -> DataFrame
             [], "model_a string, model_b string, accounts long, agree long, both_wrong long, agree_share double")
     aggs = []
     for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        pa, pb = (F.col(f"p{models.index(m)}") for m in (a, b))
+        both = pa.isNotNull() & pb.isNotNull()
         aggs += [F.count(F.when(both, 1)).alias(f"n{i}"),
-                 F.count(F.when(both & (F.col(a) == F.col(b)), 1)).alias(f"g{i}"),
-                 F.count(F.when(both & (F.col(a) != F.col("truth")) & (F.col(b) != F.col("truth")), 1))
+                 F.count(F.when(both & (pa == pb), 1)).alias(f"g{i}"),
+                 F.count(F.when(both & (pa != F.col("truth")) & (pb != F.col("truth")), 1))
                  .alias(f"w{i}")]
     row = wide.agg(*aggs)
     cells = [F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"),

@@ -146,3 +146,20 @@ def test_dump_typing(spark):
     assert row["created_at"] == dt.datetime(2020, 6, 1, 10)
     assert row["is_retweet"] is True and row["sensitive"] is False and row["lang"] == "en"
     assert row["hashtags"] == ["a", "b"] and row["media_count"] == 3 and row["id"] == "1"
+
+
+def test_values_that_end_in_a_newline_are_invalid(spark):
+    from botsift.functions import dump
+
+    rows = spark.createDataFrame([("123", "['a']"), ("123\n", "['a']\n")], "number string, list string")
+    found = rows.select(*(F.col(c).rlike(p) for c, p in (("number", dump.ID_RE), ("number", dump.COUNT_RE), ("list", dump.LIST_RE)))).collect()
+    assert [tuple(r) for r in found] == [(True, True, True), (False, False, False)]
+
+
+def test_model_names_with_a_dot(spark):
+    from botsift.operators import scores
+
+    rows = [(str(n), m, int(n % 2 == 0) ^ int(m == "b" and n == 0), n % 2) for n in range(8) for m in ("m.1", "b")]
+    preds = spark.createDataFrame(rows, "id_str string, model string, prediction int, truth int")
+    assert scores.prediction_correlation(preds).first().accounts == 8
+    assert scores.model_agreement(preds).first().agree == 7
