@@ -156,32 +156,23 @@ def daily_active_accounts(posts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("authors")))
 
 
-def approx_daily_active_accounts(posts: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Posts per day and an estimate of distinct authors that stays within 5%.
-
-    Large days use a HyperLogLog++ sketch (bounded state per day and task).  A
-    sketch can be off by one at a handful of authors, which is more than 5%, so
-    days whose estimate is under ``exact_below`` are recounted exactly from
-    their own rows only.  The table of such days has at most one row per
-    calendar day, so it is broadcast.
-    """
-    timed = posts.filter(F.col("created_at").isNotNull()).withColumn("day", F.to_date("created_at"))
-    est = (timed.groupBy("day")
-           .agg(F.count(F.lit(1)).alias("posts"),
-                F.approx_count_distinct("user_id", rsd).alias("authors_estimate")))
-    small = est.filter(F.col("authors_estimate") < exact_below).select("day")
-    exact = (timed.join(F.broadcast(small), "day", "left_semi")
-             .groupBy("day").agg(F.count_distinct("user_id").alias("_exact")))
-    return (est.join(exact, "day", "left")
-            .select("day", "posts", F.coalesce("_exact", "authors_estimate").alias("authors_estimate")))
-
-
-def approx_reply_targets_per_account(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Replies per author and an estimate of distinct reply targets; a sketch per
-    author keeps a heavy author's state small."""
+# Sketches have 2**14 registers: a standard error of 0.8%, and exact counts for small groups.
+SKETCH_BITS = 14
+
+
+def approx_daily_active_accounts(posts: DataFrame) -> DataFrame:
+    """Posts per day and an estimate of distinct authors within 5%, in one pass over the posts."""
+    return (posts.filter(F.col("created_at").isNotNull()).groupBy(F.to_date("created_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)), F.lit(0)).alias("authors_estimate")))
+
+
+def approx_reply_targets_per_account(posts: DataFrame) -> DataFrame:
+    """Replies per author and an estimate of distinct reply targets; a sketch grows
+    with an author's targets up to a fixed size."""
     return (_authored(posts).groupBy("user_id")
             .agg(F.count("reply_to").alias("replies"),
-                 F.approx_count_distinct("reply_to", rsd).alias("targets_estimate")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("reply_to", SKETCH_BITS)), F.lit(0)).alias("targets_estimate")))
 
 
 def distinct_accounts_count(posts: DataFrame) -> DataFrame:
