@@ -24,9 +24,10 @@ from botsift.operators.activity import latest_post_versions
 
 def duplicate_text_share(posts: DataFrame) -> DataFrame:
     """Per author: posts, distinct texts, posts repeating an earlier text, and their share."""
-    latest = latest_post_versions(posts).filter(F.col("user_id").isNotNull())
-    keyed = latest.select("user_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("k1"),
+    hashed = posts.select("id", "user_id", "collected_at",
+                          F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("k1"),
                           F.when(F.col("text").isNotNull(), F.hash("text")).alias("k2"))
+    keyed = latest_post_versions(hashed).filter(F.col("user_id").isNotNull())
     per_text = keyed.groupBy("user_id", "k1", "k2").agg(F.count(F.lit(1)).alias("n"))
     per_author = per_text.groupBy("user_id").agg(
         F.sum("n").alias("posts"),
@@ -44,7 +45,8 @@ def posting_gap_stats(posts: DataFrame, ranges: int | None = None) -> DataFrame:
     coefficient of variation (null with fewer than two posts)."""
     spark = posts.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    timed = (latest_post_versions(posts).filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+    narrow = posts.select("id", "user_id", "created_at", "collected_at")
+    timed = (latest_post_versions(narrow).filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
              .select("user_id", (F.unix_micros("created_at") / 1e6).alias("t")))
     ranged = timed.repartitionByRange(n, "user_id", "t").withColumn("_range", F.spark_partition_id())
     gap = F.col("t") - F.lag("t").over(Window.partitionBy("_range", "user_id").orderBy("t"))
