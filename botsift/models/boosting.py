@@ -58,9 +58,9 @@ class BoostingSettings:
 # early-stopped model is refitted at its best round instead.
 PREFIX_LIMIT = 400
 
-# Named presets: the main model and the faster small-tree variant (at most 32 leaves).
+# Named presets: the main model and the faster small-tree variant (at most 16 leaves).
 MAIN_BOOSTER = BoostingSettings()
-SMALL_BOOSTER = BoostingSettings(rate=0.1, depth=5, max_rounds=2000)
+SMALL_BOOSTER = BoostingSettings(rate=0.1, depth=4, max_rounds=2000)
 
 
 def _weighted_sum(columns: list[Column], weights: list[float], base: float) -> Column:
@@ -242,8 +242,8 @@ def train_dart(train: DataFrame, settings: DartSettings = DartSettings(),
 
     Each round: with probability ``skip_drop`` no tree is dropped, otherwise
     every earlier tree is dropped with probability ``drop_rate``; a regression
-    tree is fitted to the gradient ``y - p`` of the ensemble without the
-    dropped trees; with k dropped trees the new tree gets weight
+    tree is fitted to the Newton step of the ensemble without the dropped
+    trees, ``(y - p) / h`` with weight ``h = p (1 - p)``; with k dropped trees the new tree gets weight
     ``rate / (k + rate)`` and the dropped ones are scaled by ``k / (k + rate)``
     (plain shrinkage ``rate`` when none is dropped).
     """
@@ -268,10 +268,12 @@ def train_dart(train: DataFrame, settings: DartSettings = DartSettings(),
             wl = F.array(*[F.lit(w) for w in active])
             margin = margin + F.aggregate(F.zip_with("_outs", wl, lambda a, b: a * b), F.lit(0.0),
                                           lambda acc, x: acc + x)
-        grad = F.col("_y") - 1 / (1 + F.exp(-margin))
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol="_grad", maxDepth=s.depth,
+        p = 1 / (1 + F.exp(-margin))
+        curve = F.greatest(p * (1 - p), F.lit(1e-6))
+        tree = DecisionTreeRegressor(featuresCol="features", labelCol="_step", weightCol="_curve", maxDepth=s.depth,
                                      maxBins=s.max_bins, seed=s.seed + r,
-                                     predictionCol="_new").fit(rows.withColumn("_grad", grad))
+                                     predictionCol="_new").fit(
+            rows.select("features", ((F.col("_y") - p) / curve).alias("_step"), curve.alias("_curve")))
         k = len(dropped)
         if k:
             new_w = s.rate / (k + s.rate)
