@@ -9,6 +9,17 @@ from botsift.session import join_path, work_dir
 
 #: Rows of a two- or three-column table that are still broadcast: about 50 MB once hashed.
 BROADCAST_ROWS = 1_000_000
+#: Text that a Python worker gets at a time; it holds several copies of it, and Spark's default is 64 MB.
+BATCH_BYTES = "4m"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """From now on, Python workers of this session get texts in batches of ``BATCH_BYTES``.
+
+    The jobs call it by reading a table or taking a run folder; other callers
+    of the operators may, if texts are long and executors small.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -41,11 +52,13 @@ def join_by_size(left: DataFrame, right: DataFrame, on: str | list[str] | Column
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a table folder."""
+    small_batches(spark)
     return spark.read.parquet(join_path(folder, f"{name}.parquet"))
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, on storage that all executors share."""
+    small_batches(spark)
     return work_dir(spark, name)
 
 

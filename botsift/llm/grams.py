@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Characters hashed at a time.
-CHARS = 1 << 20
+CHARS = 1 << 17
 #: Odd multipliers: of the rolling hash, and of its last mixing step.
 _FACTOR, _LAST = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 

@@ -26,7 +26,7 @@ MAX_EDITS = 1
 #: Shorter lines are no passages, and stay.
 LEAST_CHARS = 16
 #: Characters whose hashes are computed at a time; a longer line is taken whole.
-CHARS = 1 << 20
+CHARS = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

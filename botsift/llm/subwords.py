@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.llm.common import table
+from botsift.llm.common import small_batches, table
 from botsift.llm.grams import gram_buckets
 
 #: Characters the rolling hash sees, and the share of places it cuts at (one in 2**CUT_BITS).
@@ -29,7 +29,7 @@ CUT_WINDOW, CUT_BITS = 16, 9
 #: Characters of the shortest chunk, but for a text's last.
 LEAST_CHUNK = 128
 #: Characters of chunks that a task remembers; twice that at most.
-REMEMBERED = 8_000_000
+REMEMBERED = 1_000_000
 
 #: How byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -172,6 +172,7 @@ def round_trip(text: Column, load: Callable[[], tiktoken.Encoding]) -> Column:
 
 def shipped_encoding(spark: SparkSession, path: str) -> Callable[[], tiktoken.Encoding]:
     """A loader for tasks: the tokenizer file is read here and sent to executors, who need no such file."""
+    small_batches(spark)
     encoding = load_encoding(path)
     parts = spark.sparkContext.broadcast((encoding._mergeable_ranks, encoding._special_tokens))
     return lambda: tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=parts.value[0], special_tokens=parts.value[1])
