@@ -1,22 +1,17 @@
 """Boosted trees: log-loss boosting with patience-based early stopping, and DART.
 
-Early stopping.  Spark's ``validationIndicatorCol`` stops at the first round
-whose gain is under a tolerance, which is not "stop after ``patience`` rounds
-without gain".  So a round budget is fitted, the validation loss of every
-prefix of the ensemble is read with ``evaluateEachIteration`` (one distributed
-pass), and the budget grows (x4) until the best round is followed by
-``patience`` rounds or the cap is reached.  GBT without subsampling is
-deterministic, so the early-stopped model is exactly the first ``best`` trees
-of the budget fit: it is scored as that prefix (margin = sum of weighted tree
-outputs, probability = 1 / (1 + exp(-2 margin)), Spark's logistic link) and no
-refit is needed unless the prefix is longer than ``PREFIX_LIMIT`` trees.
-
-DART (dropout boosting, Rashmi and Gilad-Bachrach, 2015) has no Spark
-estimator, so each round fits one ``DecisionTreeRegressor`` on the log-loss
-gradient of the ensemble with the dropped trees left out.  Per-tree outputs of
-every row are kept as an array column, so dropping and rescaling trees is a
-column expression; the table is checkpointed to the shared folder every few
-rounds to keep the lineage short.
+Each round fits one ``DecisionTreeRegressor`` to the Newton step of the log
+loss, ``(y - p) / h`` with weight ``h = p (1 - p)``, and adds it at the learning
+rate.  (``GBTClassifier`` gives its first tree full weight whatever the rate.)
+Validation rows carry the same margins, so the loss of every round comes from
+one aggregation per ``CHUNK`` rounds.  The kept trees become a
+``GBTClassificationModel``, which scores, saves and loads like any other.
+
+DART (dropout boosting, Rashmi and Gilad-Bachrach, 2015) takes the same steps
+for the ensemble with some trees left out.  Per-tree outputs of every row are
+kept as an array column, so dropping and rescaling trees is a column
+expression; the table is checkpointed to the shared folder every few rounds to
+keep the lineage short.
 """
 
 from __future__ import annotations
@@ -28,7 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +31,7 @@ from pyspark.sql import functions as F
 
 from botsift.models.common import KEY, LABEL, assembler, with_label
 from botsift.operators.dataset import stratified_split
+from botsift.operators.scores import log_loss
 from botsift.schemas import MODEL_FEATURES
 from botsift.session import checkpointed, join_path
 
@@ -49,14 +45,11 @@ class BoostingSettings:
     patience: int = 30
     seed: int = 1
     valid_share: float = 0.2
-    first_budget: int = 64
-    growth: int = 4
     max_bins: int = 32
 
 
-# Longest tree prefix scored by chaining per-tree transforms; beyond it the
-# early-stopped model is refitted at its best round instead.
-PREFIX_LIMIT = 400
+# Rounds between two checkpoints, each with one look at the validation losses.
+CHUNK = 10
 
 # Named presets: the main model and the faster small-tree variant (at most 16 leaves).
 MAIN_BOOSTER = BoostingSettings()
@@ -70,33 +63,50 @@ def _weighted_sum(columns: list[Column], weights: list[float], base: float) -> C
     return total
 
 
-def _with_probability(df: DataFrame, margin: Column, scale: float) -> DataFrame:
-    """Add Spark ML's ``probability`` vector [1 - p, p] with p = sigmoid(scale * margin)."""
-    p = 1 / (1 + F.exp(-scale * margin))
+def _with_probability(df: DataFrame, margin: Column) -> DataFrame:
+    """Add Spark ML's ``probability`` vector [1 - p, p] with p = sigmoid(margin)."""
+    p = _sigmoid(margin)
     return df.withColumn("probability", array_to_vector(F.array(1 - p, p)))
 
 
+def _sigmoid(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
+
+
+def _newton_tree(rows: DataFrame, margin: Column, depth: int, max_bins: int, seed: int) -> DecisionTreeRegressionModel:
+    """A tree (output column ``_new``) that moves the margins of ``rows`` towards their labels ``_y``."""
+    p = _sigmoid(F.col("_margin"))
+    curve = F.greatest(p * (1 - p), F.lit(1e-6))
+    steps = rows.select("features", "_y", margin.alias("_margin")).select(
+        "features", ((F.col("_y") - p) / curve).alias("_step"), curve.alias("_curve"))
+    return DecisionTreeRegressor(featuresCol="features", labelCol="_step", weightCol="_curve", maxDepth=depth,
+                                 maxBins=max_bins, seed=seed, predictionCol="_new").fit(steps)
+
+
+def native_ensemble(trees: list[DecisionTreeRegressionModel], rate: float) -> GBTClassificationModel:
+    """Spark's own model of trees that each count ``rate``; its link doubles the margin, so weights are halved."""
+    context = SparkSession.active().sparkContext
+    gateway, jvm = context._gateway, context._jvm
+    parts = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(jvm.double, len(trees))
+    for i, tree in enumerate(trees):
+        parts[i], weights[i] = tree._java_obj, rate / 2
+    build = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return GBTClassificationModel(build(f"boosted_{random.getrandbits(48):012x}", parts, weights, trees[0].numFeatures, 2))
+
+
 class BoostedTrees:
-    """The first ``rounds`` trees of a fitted GBT pipeline (vector assembler + GBT)."""
+    """A fitted pipeline (vector assembler and tree ensemble) with its stopping round and validation losses."""
 
     def __init__(self, pipeline: PipelineModel, rounds: int, curve: list[float] | None = None):
         self.pipeline, self.rounds, self.curve = pipeline, rounds, list(curve or [])
 
-    @property
-    def gbt(self) -> GBTClassificationModel:
-        return self.pipeline.stages[-1]
-
     def transform(self, df: DataFrame) -> DataFrame:
-        if self.rounds >= self.gbt.getNumTrees:
-            return self.pipeline.transform(df)
-        out = self.pipeline.stages[0].transform(df)
-        cols = []
-        for i, tree in enumerate(self.gbt.trees[: self.rounds]):
-            out = tree.copy().setPredictionCol(f"_t{i}").transform(out)
-            cols.append(F.col(f"_t{i}"))
-        margin = _weighted_sum(cols, self.gbt.treeWeights[: self.rounds], 0.0)
-        scored = _with_probability(out, margin, 2.0)
-        return scored.drop(*[f"_t{i}" for i in range(self.rounds)])
+        return self.pipeline.transform(df)
+
+    def feature_importances(self) -> np.ndarray:
+        """Each feature's share of the split gain over all trees."""
+        return self.pipeline.stages[-1].featureImportances.toArray()
 
     def save(self, path: str) -> None:
         """Save the pipeline and, beside it, the stopping round and validation curve."""
@@ -120,16 +130,15 @@ class BoostedFit:
     curve: list[float] = field(default_factory=list)
 
 
-def best_round(curve: list[float]) -> int:
-    """1-based round with the lowest validation loss (earliest on ties)."""
-    best = min(range(len(curve)), key=lambda i: (curve[i], i))
-    return best + 1
-
-
-def _gbt(s: BoostingSettings, rounds: int) -> GBTClassifier:
-    return GBTClassifier(featuresCol="features", labelCol="_y", maxIter=rounds, maxDepth=s.depth,
-                         stepSize=s.rate, seed=s.seed, lossType="logistic", maxBins=s.max_bins,
-                         subsamplingRate=1.0, featureSubsetStrategy="all")
+def best_round(curve: list[float], patience: int) -> tuple[int, bool]:
+    """The first round (from 1) that ``patience`` further ones did not better, and True; else the best so far, and False."""
+    best = 0
+    for i, loss in enumerate(curve):
+        if loss < curve[best]:
+            best = i
+        if i - best >= patience:
+            return best + 1, True
+    return best + 1, False
 
 
 def train_boosted(train: DataFrame, settings: BoostingSettings = MAIN_BOOSTER,
@@ -138,41 +147,30 @@ def train_boosted(train: DataFrame, settings: BoostingSettings = MAIN_BOOSTER,
     s = settings
     carved = stratified_split(train.select(KEY, LABEL, *features), KEY, LABEL, s.valid_share, s.seed)
     vec = assembler(features)
-    rows = with_label(vec.transform(carved)).select("features", "_y", "split").persist()
-    fit_rows = rows.filter(F.col("split") == "train")
-    valid_rows = rows.filter(F.col("split") == "test")
-    budget = min(s.first_budget, s.max_rounds)
-    try:
-        while True:
-            model = _gbt(s, budget).fit(fit_rows)
-            curve = list(model.evaluateEachIteration(valid_rows))
-            best = best_round(curve)
-            if best + s.patience <= budget or budget >= s.max_rounds:
-                break
-            budget = min(budget * s.growth, s.max_rounds)
-        if PREFIX_LIMIT < best < budget:
-            # A long prefix would chain one tree transform per round into the
-            # scoring plan; past the limit a refit at the best round is cheaper.
-            model = _gbt(s, best).fit(fit_rows)
-    finally:
-        rows.unpersist()
-    return BoostedFit(BoostedTrees(PipelineModel(stages=[vec, model]), best, curve), best, curve)
-
-
-def boosted_importances(train: DataFrame, model: BoostedTrees, settings: BoostingSettings = MAIN_BOOSTER,
-                        features: list[str] = MODEL_FEATURES) -> np.ndarray:
-    """Each feature's share of the total split gain over the kept trees.
-
-    Spark reports gain shares for a whole fitted ensemble.  When early stopping
-    kept a strict prefix of the budget fit, the prefix is refitted on the same
-    rows (GBT is deterministic, so these are the same trees) to read its shares.
-    """
-    if model.rounds >= model.gbt.getNumTrees:
-        return model.gbt.featureImportances.toArray()
-    s = settings
-    carved = stratified_split(train.select(KEY, LABEL, *features), KEY, LABEL, s.valid_share, s.seed)
-    rows = with_label(assembler(features).transform(carved)).filter(F.col("split") == "train")
-    return _gbt(s, model.rounds).fit(rows).featureImportances.toArray()
+    # _steps: the margin at the last checkpoint, then what each later tree added.
+    rows = checkpointed(with_label(vec.transform(carved)).select(
+        "features", "_y", "split", F.array(F.lit(0.0)).alias("_steps")).hint("rebalance"))
+    trees: list[DecisionTreeRegressionModel] = []
+    curve: list[float] = []
+    stopped = False
+    while not stopped and len(trees) < s.max_rounds:
+        chunk = min(CHUNK, s.max_rounds - len(trees))
+        for _ in range(chunk):
+            tree = _newton_tree(rows.where("split = 'train'"), _total("_steps"), s.depth, s.max_bins, s.seed)
+            trees.append(tree)
+            rows = tree.transform(rows).select(
+                "features", "_y", "split", F.concat("_steps", F.array(s.rate * F.col("_new"))).alias("_steps"))
+        rows = checkpointed(rows)
+        losses = [F.avg(log_loss(F.col("_y"), _sigmoid(_total(F.slice("_steps", 1, i + 2))))) for i in range(chunk)]
+        curve += [math.inf if loss is None else loss for loss in rows.where("split = 'test'").agg(*losses).first()]
+        rows = rows.withColumn("_steps", F.array(_total("_steps")))
+        best, stopped = best_round(curve, s.patience)
+    model = PipelineModel(stages=[vec, native_ensemble(trees[:best], s.rate)])
+    return BoostedFit(BoostedTrees(model, best, curve), best, curve)
+
+
+def _total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
 
 
 def save_boosted(fit: BoostedFit, path: str) -> None:
@@ -210,7 +208,7 @@ class DartModel:
         for i, tree in enumerate(self.trees):
             out = tree.copy().setPredictionCol(f"_t{i}").transform(out)
             cols.append(F.col(f"_t{i}"))
-        scored = _with_probability(out, _weighted_sum(cols, self.weights, self.base), 1.0)
+        scored = _with_probability(out, _weighted_sum(cols, self.weights, self.base))
         return scored.drop(*[f"_t{i}" for i in range(len(self.trees))])
 
     def feature_importances(self) -> np.ndarray:
@@ -255,7 +253,7 @@ def train_dart(train: DataFrame, settings: DartSettings = DartSettings(),
     base = math.log(prior / (1 - prior))
     rows = (with_label(vec.transform(train.select(KEY, LABEL, *features)))
             .select(KEY, "features", "_y", F.array().cast("array<double>").alias("_outs")))
-    rows = checkpointed(rows)
+    rows = checkpointed(rows.hint("rebalance"))
     trees: list[DecisionTreeRegressionModel] = []
     weights: list[float] = []
     for r in range(s.rounds):
@@ -268,12 +266,7 @@ def train_dart(train: DataFrame, settings: DartSettings = DartSettings(),
             wl = F.array(*[F.lit(w) for w in active])
             margin = margin + F.aggregate(F.zip_with("_outs", wl, lambda a, b: a * b), F.lit(0.0),
                                           lambda acc, x: acc + x)
-        p = 1 / (1 + F.exp(-margin))
-        curve = F.greatest(p * (1 - p), F.lit(1e-6))
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol="_step", weightCol="_curve", maxDepth=s.depth,
-                                     maxBins=s.max_bins, seed=s.seed + r,
-                                     predictionCol="_new").fit(
-            rows.select("features", ((F.col("_y") - p) / curve).alias("_step"), curve.alias("_curve")))
+        tree = _newton_tree(rows, margin, s.depth, s.max_bins, s.seed + r)
         k = len(dropped)
         if k:
             new_w = s.rate / (k + s.rate)

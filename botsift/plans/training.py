@@ -72,7 +72,7 @@ def _fit_and_score(spark: SparkSession, folder: str, name: str, fit) -> DataFram
 
 
 def train_boosted_small(spark: SparkSession, folder: str) -> DataFrame:
-    """Small-tree boosting (rate 0.1, at most 32 leaves) with early stopping."""
+    """Small-tree boosting (rate 0.1, at most 16 leaves) with early stopping."""
     return _fit_and_score(spark, folder, "boosted_small",
                           lambda t: boosting.train_boosted(t, boosting.SMALL_BOOSTER).model)
 
@@ -121,8 +121,7 @@ def train_ridge_cv(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
     """Global feature ranking of the boosted model."""
     run = application_run(spark, folder)
-    weights = boosting.boosted_importances(train_rows(run.model_input()), run.model(), run.booster)
-    return ensemble.feature_importance(weights, MODEL_FEATURES, top)
+    return ensemble.feature_importance(run.model().feature_importances(), MODEL_FEATURES, top)
 
 
 def cross_validate_boosted(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,10 +84,10 @@ def accuracy(scores):
 
 
 def test_boosted_early_stopping_beats_majority(spark, planted):
-    s = boosting.BoostingSettings(rate=0.1, depth=3, max_rounds=80, patience=5, first_budget=10)
+    s = boosting.BoostingSettings(rate=0.1, depth=3, max_rounds=80, patience=5)
     fit = boosting.train_boosted(planted.filter(F.col("split") == "train"), s, FEATURES)
     assert 1 <= fit.rounds <= 80
-    assert fit.rounds == boosting.best_round(fit.curve)
+    assert fit.rounds == boosting.best_round(fit.curve, 5)[0]
     acc, majority = accuracy(score(fit.model, planted.filter(F.col("split") == "test")))
     assert acc > majority
 
@@ -120,8 +120,7 @@ def test_pipeline_report_beats_majority(spark):
     from botsift.plans.pipeline import BotDetectionRun, weighted_f1
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     run = BotDetectionRun(spark, folder, work_dir(spark, "pipeline-test"),
-                          booster=boosting.BoostingSettings(rate=0.1, depth=4, max_rounds=60, patience=10,
-                                                            first_budget=20))
+                          booster=boosting.BoostingSettings(rate=0.1, depth=4, max_rounds=60, patience=10))
     report = run.report()
     scores = run.test_scores()
     _, majority = accuracy(scores)
@@ -137,20 +136,34 @@ def test_pipeline_report_beats_majority(spark):
     assert again.written == [] and "report" in again.reused
 
 
-def test_truncated_ensemble_equals_refit(spark, planted):
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.classification import GBTClassifier
-    from botsift.models.common import assembler, with_label
+def test_patience_ends_at_the_first_long_enough_pause():
+    assert boosting.best_round([5, 4, 4, 4, 1], 2) == (2, True)
+    assert boosting.best_round([5, 4, 4, 3], 2) == (4, False)
+
+
+def test_every_tree_counts_at_the_learning_rate(spark, planted):
+    """The native ensemble scores, also after reloading, as the sum of its trees at the rate."""
     train, test = planted.filter(F.col("split") == "train"), planted.filter(F.col("split") == "test")
-    vec = assembler(FEATURES)
-    rows = with_label(vec.transform(train))
-    full = GBTClassifier(featuresCol="features", labelCol="_y", maxIter=12, maxDepth=3, stepSize=0.1).fit(rows)
-    part = GBTClassifier(featuresCol="features", labelCol="_y", maxIter=5, maxDepth=3, stepSize=0.1).fit(rows)
-    prefix = boosting.BoostedTrees(PipelineModel(stages=[vec, full]), 5)
-    a = {r["id_str"]: r["probability"] for r in score(prefix, test).collect()}
-    b = {r["id_str"]: r["probability"] for r in score(PipelineModel(stages=[vec, part]), test).collect()}
-    assert a.keys() == b.keys()
-    assert all(abs(a[k] - b[k]) < 1e-12 for k in a)
+    model = boosting.train_boosted(train, boosting.BoostingSettings(rate=0.05, depth=3, max_rounds=12), FEATURES).model
+    vec, trees = model.pipeline.stages
+    rows, total = vec.transform(test), F.lit(0.0)
+    for i, tree in enumerate(trees.trees):
+        rows = tree.copy().setPredictionCol(f"t{i}").transform(rows)
+        total = total + 0.05 * F.col(f"t{i}")
+    expected = {r[0]: r[1] for r in rows.select("id_str", 1 / (1 + F.exp(-total))).collect()}
+    path = join_path(work_dir(spark, "boosted-test"), "model")
+    model.save(path)
+    for scored in (model, boosting.load_boosted(path)):
+        got = {r["id_str"]: r["probability"] for r in score(scored, test).collect()}
+        assert got == pytest.approx(expected, abs=1e-12)
+    assert len(model.feature_importances()) == len(FEATURES)
+    assert model.feature_importances().sum() == pytest.approx(1)
+
+
+def test_dropout_trees_find_bots_at_default_settings(spark, planted):
+    train, test = planted.filter(F.col("split") == "train"), planted.filter(F.col("split") == "test")
+    acc, majority = accuracy(score(boosting.train_dart(train, features=FEATURES), test))
+    assert acc > majority
 
 
 def test_out_of_fold_never_sees_its_rows(spark):
