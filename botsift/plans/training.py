@@ -20,7 +20,7 @@ from botsift.operators import scores as sc
 from botsift.plans.pipeline import BotDetectionRun, weighted_f1
 from botsift.schemas import MODEL_FEATURES
 from botsift.session import join_path, shared_dir, work_dir
-from botsift.sources.tables import is_complete, table_path, write_table
+from botsift.sources.tables import is_complete, table_path, table_version, write_table
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +31,10 @@ def application_run(spark: SparkSession, folder: str) -> BotDetectionRun:
     Jobs of one Spark application share the run's committed stage tables
     (model input, boosted model, out-of-fold predictions), the way a restarted
     run reuses them, so the boosted model is fitted once per application and
-    input, not once per job.
+    input, not once per job.  Tables that were written again get a new run.
     """
-    key = hashlib.sha1(folder.encode()).hexdigest()[:16]
+    versions = [table_version(spark, table_path(folder, name)) for name in ("accounts", "account_labels", "posts")]
+    key = hashlib.sha1("\n".join([folder, *versions]).encode()).hexdigest()[:16]
     out = join_path(shared_dir(spark), "botsift", "runs", spark.sparkContext.applicationId, key)
     return BotDetectionRun(spark, folder, out)
 

@@ -30,6 +30,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, join_path(path, "_SUCCESS"))
 
 
+def table_version(spark: SparkSession, path: str) -> str:
+    """Folder time, file count and bytes of a table, which change when it is written again."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(jpath)
+    return f"{fs.getFileStatus(jpath).getModificationTime()}-{size.getFileCount()}-{size.getLength()}"
+
+
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write a stage table and continue from the written copy (cuts the lineage)."""
     write_table(df, path)

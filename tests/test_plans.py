@@ -69,3 +69,16 @@ def test_follower_quantiles_rank_bound(spark):
         assert row["n"] == n
         ranks = [i + 1 for i, x in enumerate(xs) if x == row["value"]]
         assert ranks and min(abs(r - row["q"] * n) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_rewritten_tables_get_a_new_run(spark):
+    from botsift.plans.training import application_run
+    from botsift.session import work_dir
+    from botsift.sources.tables import table_path, write_table
+    folder = work_dir(spark, "rewritten")
+    for name in ("accounts", "account_labels", "posts"):
+        write_table(spark.range(3), table_path(folder, name))
+    first = application_run(spark, folder).out
+    assert application_run(spark, folder).out == first
+    write_table(spark.range(50), table_path(folder, "posts"))
+    assert application_run(spark, folder).out != first
