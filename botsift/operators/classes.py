@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from botsift.functions import hour_of, is_bot, listed_count_band, parse_profile_time
 from botsift.operators.activity import ACTIVITY_FEATURES_SQL, activity_features
 from botsift.operators.labels import labelled_classes
+from botsift.session import checkpointed
 
 CLASS_MEANS = ["replies_mean", "is_retweet_mean", "hashtags_mean", "hashtags_std", "unique_sources"]
 
@@ -32,9 +33,9 @@ def bot_vs_human_activity(posts: DataFrame, labels: DataFrame) -> DataFrame:
 def _with_class_share(per_class: DataFrame) -> DataFrame:
     """Add ``share`` = posts / all posts of the class.
 
-    ``per_class`` is already aggregated to at most classes x (24 hours or
-    clients) rows, so the per-class window runs on that small table and the
-    post-side plan is not evaluated twice.
+    ``per_class`` is already aggregated to at most 24 hours per class, so the
+    per-class window runs on that small table and the post-side plan is not
+    evaluated twice.
     """
     total = F.sum("posts").over(Window.partitionBy("class"))
     return per_class.withColumn("share", F.col("posts") / total)
@@ -57,9 +58,12 @@ def source_mix_by_class(posts: DataFrame, labels: DataFrame) -> DataFrame:
                          .groupBy("user_id", "source").agg(F.count(F.lit(1)).alias("n")))
     classes = labelled_classes(labels).withColumnRenamed("id", "user_id")
     joined = per_author_source.join(classes, "user_id", "inner")
-    per_source = (joined.groupBy("class", "source")
-                  .agg(F.sum("n").alias("posts"), F.count(F.lit(1)).alias("authors")))
-    return _with_class_share(per_source).select("class", "source", "posts", "authors", "share")
+    per_source = checkpointed(joined.groupBy("class", "source")
+                              .agg(F.sum("n").alias("posts"), F.count(F.lit(1)).alias("authors")))
+    # Clients can be many, so a window over a class would be one huge task; the totals are one row per class.
+    totals = per_source.groupBy("class").agg(F.sum("posts").alias("total"))
+    return (per_source.join(F.broadcast(totals), "class")
+            .select("class", "source", "posts", "authors", (F.col("posts") / F.col("total")).alias("share")))
 
 
 def _bot_share(df: DataFrame, key: str) -> DataFrame:

@@ -1,20 +1,20 @@
 """Raw crawl dumps: validation, typing, quarantine and merge into the post table.
 
-Validation is a row-local projection (no shuffle).  The merge is one union and
-one grouped ``max_by`` on the post id — no join — so a post id is resolved in a
-single exchange whatever the batch size.
+Validation is a row-local projection (no shuffle).  The merge drops the stored
+posts that the batch has anew and adds the batch, so its cost beyond reading and
+writing the table grows with the batch alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsift.functions.dump import first_failure, typed_columns
 from botsift.schemas import POST_COLUMNS
+from botsift.sources.versioned import VersionedTable
 
 NORMALIZED_COLUMNS = [
     "source_file", "line_no", "id", "user_id", "created_at", "source", "lang", "text", "is_reply",
@@ -55,46 +55,31 @@ def split_dump(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def merge_batch(target: DataFrame, valid: DataFrame,
                 batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
-    """One row per post id: a batch row (the last by file and line) replaces the
-    stored row and is stamped ``batch_time``; other stored rows stay."""
-    batch = (valid.select(*[c for c in POST_COLUMNS if c != "collected_at"],
-                          F.lit(batch_time).cast("timestamp").alias("collected_at"),
-                          F.struct(F.lit(1).alias("batch"), F.col("source_file").alias("file"),
-                                   F.col("line_no").alias("line")).alias("_prio")))
-    stored = target.select(*POST_COLUMNS,
-                           F.struct(F.lit(0).alias("batch"), F.lit(None).cast("string").alias("file"),
-                                    F.lit(None).cast("long").alias("line"))
-                           .alias("_prio"))
-    both = stored.unionByName(batch)
-    merged = both.groupBy("id").agg(F.max_by(F.struct(*POST_COLUMNS), F.col("_prio")).alias("row"))
-    return merged.select("row.*")
-
-
-def upsert_into_table(spark: SparkSession, dump: DataFrame, target_path: str,
-                      quarantine_path: str, batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
-    """Merge a dump batch into the Parquet post table at ``target_path`` in place.
-
-    The merged table is first written to a staging folder this call creates,
-    then copied over the target, so the target is never read and overwritten by
-    the same job; the staging folder is removed afterwards.  Invalid records are
-    written to ``quarantine_path``.  Re-running with the same batch yields the
-    same table.
+    """The post table, of one row per id, after a batch.
+
+    A batch row (the last by file and line) replaces the stored row and is
+    stamped ``batch_time``; other stored rows stay as they are.  Only the
+    batch's ids meet the stored posts, so a small batch doesn't move those.
+    """
+    stamped = valid.withColumn("collected_at", F.lit(batch_time).cast("timestamp"))
+    last = F.max_by(F.struct(*POST_COLUMNS), F.struct("source_file", "line_no"))
+    batch = stamped.groupBy("id").agg(last.alias("row")).select("row.*")
+    return target.select(*POST_COLUMNS).join(valid.select("id"), "id", "left_anti").select(*POST_COLUMNS).unionByName(batch)
+
+
+def upsert_into_table(dump: DataFrame, posts: VersionedTable, quarantine_path: str,
+                      batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Merge a dump batch into a post table that has a version already.
+
+    The merged table is written once, as the next version, which readers see
+    when it is complete: a run that stops halfway loses no post and can be
+    started again.  Invalid records are written to ``quarantine_path``.
+    Re-running with the same batch yields the same table.
     """
     valid, rejects = split_dump(dump)
     rejects.write.mode("overwrite").parquet(quarantine_path)
-    merged = merge_batch(spark.read.parquet(target_path), valid, batch_time)
-    staging = f"{target_path.rstrip('/')}-staging-{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target_path)
-    _remove_own(spark, staging)
-    return spark.read.parquet(target_path)
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created in the same call."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+    posts.append(merge_batch(posts.read_latest(), valid, batch_time))
+    return posts.read_latest()
 
 
 def _duckdb_check(name: str) -> str:

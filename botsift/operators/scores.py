@@ -215,32 +215,32 @@ def model_agreement(lp: DataFrame, models: list[str] | None = None) -> DataFrame
     return row.select(F.inline(F.array(*cells)))
 
 
-def roc_auc_by_model(lp: DataFrame, buckets: int = 4096) -> DataFrame:
+def roc_auc_by_model(lp: DataFrame, ranges: int | None = None) -> DataFrame:
     """Exact ROC AUC per model with ties counted one half (Mann-Whitney form).
 
     Scores collapse to distinct (model, probability) cells with positive and
-    negative counts.  The negatives ranked below each cell come from a
-    two-level prefix sum: probability buckets per model (a bounded
-    models x buckets table) and a running sum inside each (model, bucket).
+    negative counts, which are range-partitioned in that order, so a model with
+    most scores near 0 is cut into several ranges.  Each (range, model) piece
+    credits its positives with the negatives below them in the piece; those of
+    earlier pieces are added from the small table of pieces.
     """
+    n = ranges or int(lp.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     y = F.col("truth")
     cells = (lp.groupBy("model", "probability")
              .agg(F.count(F.when(y == 1, 1)).alias("pos"), F.count(F.when(y == 0, 1)).alias("neg"))
-             .withColumn("_b", F.least(F.greatest(F.floor(F.col("probability") * buckets), F.lit(0)),
-                                       F.lit(buckets - 1))))
-    per_bucket = cells.groupBy("model", "_b").agg(F.sum("neg").alias("_bneg"))
-    offsets = per_bucket.select(
-        "model", "_b",
-        F.coalesce(F.sum("_bneg").over(Window.partitionBy("model").orderBy("_b")
-                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_off"))
-    below = F.sum("neg").over(Window.partitionBy("model", "_b").orderBy("probability")
+             .repartitionByRange(n, "model", "probability").withColumn("_range", F.spark_partition_id()))
+    below = F.sum("neg").over(Window.partitionBy("_range", "model").orderBy("probability")
                               .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = (cells.withColumn("_below", F.coalesce(below, F.lit(0)))
-              .join(F.broadcast(offsets), ["model", "_b"]))
-    credit = F.col("pos") * (F.col("_off") + F.col("_below") + 0.5 * F.col("neg"))
-    agg = ranked.groupBy("model").agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-                                      F.sum(credit).alias("_credit"))
+    pieces = (cells.withColumn("_below", F.coalesce(below, F.lit(0)))
+              .groupBy("_range", "model")
+              .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+                   F.sum(F.col("pos") * (F.col("_below") + 0.5 * F.col("neg"))).alias("_inside")))
+    earlier = F.sum("neg").over(Window.partitionBy("model").orderBy("_range")
+                                .rowsBetween(Window.unboundedPreceding, -1))
+    agg = (pieces.withColumn("_earlier", F.coalesce(earlier, F.lit(0)))
+           .groupBy("model")
+           .agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
+                F.sum(F.col("_inside") + F.col("pos") * F.col("_earlier")).alias("_credit")))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_credit") / (F.col("positives") * F.col("negatives")))
     return agg.select("model", F.col("positives").cast("long"), F.col("negatives").cast("long"),

@@ -25,6 +25,7 @@ from botsift.operators import regularity as reg
 from botsift.operators import scores as sc
 from botsift.session import join_path, use_utc, work_dir
 from botsift.sources.tables import read_table, table_path, write_and_read
+from botsift.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -299,11 +300,9 @@ def quarantine_post_dump(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_dump_into_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the validated dump into a copy of the post table by post id."""
     out = work_dir(spark, "merged_posts")
-    target = join_path(out, "posts.parquet")
-    posts = _read(spark, folder, "posts")
-    write_and_read(act.latest_post_versions(posts), target)
-    return dmp.upsert_into_table(spark, _read(spark, folder, "post_dump"), target,
-                                 join_path(out, "quarantine.parquet"))
+    posts = VersionedTable(spark, join_path(out, "posts"))
+    posts.append(act.latest_post_versions(_read(spark, folder, "posts")))
+    return dmp.upsert_into_table(_read(spark, folder, "post_dump"), posts, table_path(out, "quarantine"))
 
 
 # ---- model input --------------------------------------------------------------------------
@@ -344,9 +343,7 @@ def fill_mean_impute(spark: SparkSession, folder: str, test_size: float = 0.2, s
     profile = acc.profile_features(prepared_accounts(spark, folder))
     activity = act.activity_features(_read(spark, folder, "posts"))
     joined = write_and_read(ds.join_features(profile, activity), table_path(out, "joined"))
-    mi = write_and_read(ds.build_model_input(profile, activity, test_size, seed),
-                        table_path(out, "model_input"))
-    raw = joined.join(mi.select("id_str", "split"), "id_str")
+    raw = write_and_read(ds.stratified_split(joined, "id_str", "label", test_size, seed), table_path(out, "split"))
     means = {c: m for c, (m, _) in ds.feature_moments(raw, MODEL_FEATURES).items()}
     ds.save_moments(spark, means, join_path(out, "means.json"))
     return ds.fill_mean(raw, means)

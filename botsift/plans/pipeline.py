@@ -6,11 +6,13 @@ test scores -> report.  Every stage writes a Parquet table (or a saved model)
 under the run folder.  A stage whose output carries Spark's ``_SUCCESS``
 commit marker is complete and is reused on restart; anything else is partial
 and is replaced by an overwrite, so a stopped run resumes where it stopped
-and reaches the same tables as an uninterrupted one.
+and reaches the same tables as an uninterrupted one.  Stages are never reused
+for other input tables or settings than they were made from.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
 from dataclasses import dataclass, field
@@ -25,7 +27,7 @@ from botsift.operators import activity as act
 from botsift.operators import dataset as ds
 from botsift.operators import scores as sc
 from botsift.session import join_path, use_utc
-from botsift.sources.tables import is_complete, table_path, write_table
+from botsift.sources.tables import is_complete, table_path, table_version, write_table
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +35,11 @@ STAGES = ["prepared_accounts", "profile_features", "activity_features", "model_i
           "model", "test_scores", "report"]
 
 
+def input_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The versions of the tables that a run reads; they change when a table is written again."""
+    return [table_version(spark, table_path(folder, name)) for name in ("accounts", "account_labels", "posts")]
+
+
 @dataclass
 class BotDetectionRun:
     """One run over input tables ``accounts``, ``account_labels`` and ``posts``."""
@@ -47,12 +54,20 @@ class BotDetectionRun:
 
     def __post_init__(self) -> None:
         use_utc(self.spark)
+        self._inputs = [self.inputs, *input_versions(self.spark, self.inputs)]
 
     def _input(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.inputs, name))
 
     def path(self, stage: str) -> str:
-        return table_path(self.out, stage) if stage != "model" else join_path(self.out, "model")
+        """The stage's folder; its name changes with the input tables and the settings that the stage depends on."""
+        made_from = list(self._inputs)
+        if STAGES.index(stage) >= STAGES.index("model_input"):
+            made_from += [self.test_size, self.seed]
+        if STAGES.index(stage) >= STAGES.index("model"):
+            made_from.append(self.booster)
+        name = f"{stage}-{hashlib.sha1(repr(made_from).encode()).hexdigest()[:12]}"
+        return table_path(self.out, name) if stage != "model" else join_path(self.out, name)
 
     def _stage(self, stage: str, build) -> DataFrame:
         path = self.path(stage)

@@ -17,10 +17,10 @@ from botsift.models import boosting, ensemble, forests, linear
 from botsift.models.common import save, score, test_rows, train_rows
 from botsift.operators import dataset as ds
 from botsift.operators import scores as sc
-from botsift.plans.pipeline import BotDetectionRun, weighted_f1
+from botsift.plans.pipeline import BotDetectionRun, input_versions, weighted_f1
 from botsift.schemas import MODEL_FEATURES
 from botsift.session import join_path, shared_dir, work_dir
-from botsift.sources.tables import is_complete, table_path, table_version, write_table
+from botsift.sources.tables import is_complete, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +33,7 @@ def application_run(spark: SparkSession, folder: str) -> BotDetectionRun:
     run reuses them, so the boosted model is fitted once per application and
     input, not once per job.  Tables that were written again get a new run.
     """
-    versions = [table_version(spark, table_path(folder, name)) for name in ("accounts", "account_labels", "posts")]
-    key = hashlib.sha1("\n".join([folder, *versions]).encode()).hexdigest()[:16]
+    key = hashlib.sha1("\n".join([folder, *input_versions(spark, folder)]).encode()).hexdigest()[:16]
     out = join_path(shared_dir(spark), "botsift", "runs", spark.sparkContext.applicationId, key)
     return BotDetectionRun(spark, folder, out)
 

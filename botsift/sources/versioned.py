@@ -1,10 +1,11 @@
-"""A table rewritten once per micro-batch, one version per batch id.
+"""A table kept as numbered versions, so that a stopped write never harms what readers see.
 
-``foreachBatch`` may replay a batch after a failure with the same batch id.
+Readers take the newest committed version (the one whose ``_SUCCESS`` marker
+exists).  A batch job writes the next free number.  Streams number versions by
+micro-batch: ``foreachBatch`` may replay a batch after a failure with the same batch id.
 Each batch therefore writes version ``<batch id>`` from the last version
 *before* it; a replay overwrites the same version from the same input, so the
-result is applied exactly once.  Readers take the newest committed version
-(the one whose ``_SUCCESS`` marker exists).
+result is applied exactly once.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from botsift.session import join_path
+from botsift.sources.tables import is_complete
 
 VERSION_PREFIX = "v="
 
@@ -26,20 +28,16 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
+    def _numbers(self) -> list[int]:
+        """Versions with a folder, committed or not, oldest first."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith(VERSION_PREFIX):
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(out)
+        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+        return sorted(int(n[len(VERSION_PREFIX):]) for n in names if n.startswith(VERSION_PREFIX))
+
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        return [v for v in self._numbers() if is_complete(self.spark, self.path(v))]
 
     def path(self, version: int) -> str:
         return join_path(self.root, f"{VERSION_PREFIX}{version:012d}")
@@ -56,6 +54,10 @@ class VersionedTable:
         vs = self.versions()
         return None if not vs else self.spark.read.parquet(self.path(vs[-1]))
 
+    def append(self, df: DataFrame) -> None:
+        """Write ``df`` as the next version; one left by a stopped write keeps its number and is never read."""
+        self.write(df, max(self._numbers(), default=-1) + 1)
+
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
         self._written.append(version)

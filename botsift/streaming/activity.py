@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from botsift.schemas import ACTIVITY_FEATURES, POST_SCHEMA
 from botsift.session import join_path
-from botsift.streaming.versioned import VersionedTable
+from botsift.sources.versioned import VersionedTable
 
 
 def _distinct_with_null(c: str) -> Column:

@@ -23,13 +23,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from botsift.schemas import POST_SCHEMA
 from botsift.session import join_path
-from botsift.streaming.versioned import VersionedTable
+from botsift.sources.versioned import VersionedTable
 
 ORDER = ["collected_at", "id"]
 
 
 def mark_late(rows: DataFrame, carried_max, delay_hours: int = 24, ranges: int | None = None):
-    """Add ``late`` to timed rows given the maximum posting time carried from before.
+    """Add ``late`` to timed rows given the maximum posting time (microseconds) carried from before.
 
     Returns the marked rows, the new running maximum, and the persisted ranged
     rows (to unpersist once the marked rows are used)."""
@@ -38,16 +38,16 @@ def mark_late(rows: DataFrame, carried_max, delay_hours: int = 24, ranges: int |
     ranged = (rows.repartitionByRange(n, *ORDER)
               .withColumn("_range", F.spark_partition_id()).persist())
     maxima = sorted((r["_range"], r["m"]) for r in
-                    ranged.groupBy("_range").agg(F.max("created_at").alias("m")).collect())
+                    ranged.groupBy("_range").agg(F.unix_micros(F.max("created_at")).alias("m")).collect())
     before, running = {}, carried_max
     for rid, m in maxima:
         before[rid] = running
         running = m if running is None else max(running, m)
     offsets = spark.createDataFrame([(rid, ts) for rid, ts in before.items()],
-                                    "_range int, _carried timestamp")
+                                    "_range int, _carried long")
     inside = F.max("created_at").over(Window.partitionBy("_range").orderBy(*ORDER)
                                       .rowsBetween(Window.unboundedPreceding, -1))
-    prior = F.greatest(F.col("_carried"), F.col("_inside"))
+    prior = F.greatest(F.timestamp_micros("_carried"), F.col("_inside"))
     limit = prior - F.make_dt_interval(F.lit(0), F.lit(delay_hours))
     # One row per range: bounded by the range count, so broadcasting is safe.
     marked = (ranged.withColumn("_inside", inside).join(F.broadcast(offsets), "_range", "left")
@@ -68,7 +68,7 @@ def start_hourly_stream(spark: SparkSession, source: str, out: str, files_per_ba
         carried, dropped = None, 0
         if prev_meta is not None:
             row = prev_meta.first()
-            carried, dropped = row["max_created_at"], row["dropped"]
+            carried, dropped = row["max_micros"], row["dropped"]
         timed = batch.filter(F.col("created_at").isNotNull()).select(*ORDER, "created_at")
         marked, new_max, ranged = mark_late(timed, carried, delay_hours)
         agg = (marked.groupBy(F.date_trunc("hour", "created_at").alias("window_start"))
@@ -81,7 +81,7 @@ def start_hourly_stream(spark: SparkSession, source: str, out: str, files_per_ba
             previous.unionByName(batch_counts).groupBy("window_start").agg(F.sum("posts").alias("posts")))
         counts.write(merged, batch_id)
         meta.write(spark.createDataFrame([(new_max, int(dropped) + int(late_now))],
-                                         "max_created_at timestamp, dropped long"), batch_id)
+                                         "max_micros long, dropped long"), batch_id)
         ranged.unpersist()
 
     return (posts.writeStream.option("checkpointLocation", join_path(out, "checkpoint"))

@@ -183,3 +183,43 @@ def test_out_of_fold_never_sees_its_rows(spark):
     train = oof.filter(F.col("split") == "train")
     acc = train.agg(F.avg((F.col("memo") == F.col("label")).cast("double"))).first()[0]
     assert oof.count() == n and 0.3 < acc < 0.7
+
+
+@pytest.fixture(scope="module")
+def planted_input(spark, planted):
+    """The planted rows with every feature of the model input; those without a signal are constant."""
+    from botsift.schemas import MODEL_FEATURES
+    names = dict(zip(MODEL_FEATURES, FEATURES))
+    return planted.select("id_str", "label", "split", *[
+        (F.col(names[c]) if c in names else F.lit(0.0)).alias(c) for c in MODEL_FEATURES]).cache()
+
+
+def test_importance_ranks_by_weight_then_name(spark):
+    from botsift.models import ensemble
+    got = ensemble.feature_importance([0.2, 0.5, 0.2, 0.1], ["b", "c", "a", "d"], top=3).collect()
+    assert [tuple(r) for r in got] == [(1, "c", 0.5), (2, "a", 0.2), (3, "b", 0.2)]
+
+
+def test_cross_validation_covers_every_row_once(spark, planted_input):
+    from botsift.models import ensemble
+    train = planted_input.where("split = 'train'")
+    got = {r["fold"]: r for r in ensemble.cross_validate_log_loss(train, k=3, rounds=5).collect()}
+    sizes = [got[f]["rows"] for f in range(3)]
+    assert sum(sizes) == got[-1]["rows"] == train.count() and max(sizes) - min(sizes) <= 2
+    assert got[-1]["log_loss"] == pytest.approx(sum(got[f]["log_loss"] for f in range(3)) / 3)
+    assert got[-1]["log_loss"] < np.log(2)
+
+
+def test_selection_ranks_candidates_and_refits_the_leader(spark, planted_input, monkeypatch):
+    from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+
+    from botsift.models import ensemble
+    columns = {"featuresCol": "features", "labelCol": "_y"}
+    monkeypatch.setattr(ensemble, "_candidates", lambda: [
+        ("stump", DecisionTreeClassifier(maxDepth=1, **columns)), ("b", LogisticRegression(**columns)), ("a", LogisticRegression(**columns))])
+    board, leader = ensemble.select_model(planted_input, k=3)
+    rows = sorted(board.collect(), key=lambda r: r["rank"])
+    assert [(r["model"], r["rank"]) for r in rows] == [("a", 1), ("b", 2), ("stump", 3)]
+    assert rows[0]["auc"] == rows[1]["auc"] > rows[2]["auc"] > 0.5
+    acc, majority = accuracy(score(leader, planted_input.where("split = 'test'")))
+    assert acc > majority

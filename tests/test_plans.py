@@ -82,3 +82,41 @@ def test_rewritten_tables_get_a_new_run(spark):
     assert application_run(spark, folder).out == first
     write_table(spark.range(50), table_path(folder, "posts"))
     assert application_run(spark, folder).out != first
+
+
+def test_changed_settings_redo_only_what_depends_on_them(spark):
+    from botsift.plans.pipeline import BotDetectionRun
+    from botsift.session import work_dir
+    out = work_dir(spark, "settings")
+    first = BotDetectionRun(spark, folder("sf0.001"), out).model_input()
+    other = BotDetectionRun(spark, folder("sf0.001"), out, seed=2)
+    changed = other.model_input()
+    assert other.written == ["model_input"] and set(other.reused) == {"profile_features", "activity_features"}
+    assert changed.select("id_str", "split").exceptAll(first.select("id_str", "split")).count() > 0
+
+
+def test_mean_fill_and_split_scan_posts_once(spark):
+    got = jobs.fill_mean_impute(spark, folder("sf0.001"))
+    split = jobs.build_model_input(spark, folder("sf0.001")).select("id_str", "split")
+    assert got.select("id_str", "split").exceptAll(split).count() == 0 and got.count() == split.count()
+
+
+def test_auc_over_many_ranges(spark):
+    """One model has nearly all scores near 0, with ties; every pair of rows is compared."""
+    from botsift.operators.scores import roc_auc_by_model
+    rows = [("low.1", (i * 7 % 40) / 1e6, i % 3 == 0) for i in range(200)] + [("high", i / 50, i % 2 == 0) for i in range(50)]
+    df = spark.createDataFrame([(m, p, int(t)) for m, p, t in rows], "model string, probability double, truth int")
+    for row in roc_auc_by_model(df, ranges=7).collect():
+        good = [p for m, p, t in rows if m == row["model"] and t]
+        bad = [p for m, p, t in rows if m == row["model"] and not t]
+        wins = sum((a > b) + 0.5 * (a == b) for a in good for b in bad)
+        assert (row["positives"], row["negatives"]) == (len(good), len(bad))
+        assert row["auc"] == pytest.approx(wins / len(good) / len(bad))
+
+
+def test_day_part_index_follows_frequency_then_name(spark):
+    from botsift.operators.dataset import index_day_part
+    parts = ["night", "night", "night", "morning", "day", "evening", "evening", None]
+    df = spark.createDataFrame([(str(i), p) for i, p in enumerate(parts)], "id_str string, created_at_time string")
+    got = {r["created_at_time"]: r["day_part_index"] for r in index_day_part(df).collect()}
+    assert got == {"night": 0, "evening": 1, "day": 2, "morning": 3, None: None}
