@@ -21,6 +21,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ DIRECTORY_ROWS = 500_000
 #: Shortest payload that is stored once and only referred to after.
 LEAST_SHARED = 0
 
-_DIRECTORY = "first_key string, archive string, index string, start long, size long, captures long"
+_DIRECTORY = "part int, first_key string, archive string, index string, start long, size long, captures long"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -100,7 +101,8 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     and the others revisit it; rows that repeat that id are responses too.
     Null html is an empty payload.  Each task writes an archive and an index
     file of its own name, and only finished tasks stand in the directory, so a
-    repeated task does no harm.
+    repeated task does no harm.  ``part`` is the task's place in the order of
+    captures: a URL with many of them goes on in the files of several tasks.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     digest = F.sha1("payload")
@@ -112,7 +114,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(target)
         system.create_dir(path, recursive=True)
-        name = uuid.uuid4().hex
+        name, part = uuid.uuid4().hex, TaskContext.get().partitionId()
         rows, lines, at, start = [], [], 0, 0
         archive_path, index_path = f"{path}/{name}.warc.gz", f"{path}/{name}.index.gz"
         with system.open_output_stream(archive_path, compression=None) as archive, system.open_output_stream(index_path, compression=None) as index:
@@ -120,7 +122,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
                 nonlocal start
                 block = gzip.compress("\n".join(lines).encode(), 6, mtime=0)
                 index.write(block)
-                rows.append((lines[0].split("\t")[0], archive_path, index_path, start, len(block), len(lines)))
+                rows.append((part, lines[0].split("\t")[0], archive_path, index_path, start, len(block), len(lines)))
                 start += len(block)
                 lines.clear()
 
@@ -134,9 +136,9 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
                         close_block()
             if lines:
                 close_block()
-        names = ["first_key", "archive", "index", "start", "size", "captures"]
+        names = ["part", "first_key", "archive", "index", "start", "size", "captures"]
         yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema=pa.schema(
-            [(n, pa.string()) for n in names[:3]] + [(n, pa.int64()) for n in names[3:]]))
+            [("part", pa.int32())] + [(n, pa.string()) for n in names[1:4]] + [(n, pa.int64()) for n in names[4:]]))
 
     captures = join_by_size(pages.withColumn("digest", digest), shared, "digest", "left").select(
         capture_key(F.col("url")).alias("key"), "page_id", "url", "payload", F.when(~F.col("latest").eqNullSafe(F.col("page_id")), F.col("latest")).alias("refers_to"))
@@ -152,7 +154,7 @@ def read_captures(directory: DataFrame, keys: DataFrame) -> DataFrame:
     are looked up once for each such part.  A key with many captures has many
     blocks, and each block is read by itself.
     """
-    rows = map(tuple, directory.select("first_key", "index", "start", "size", "archive").orderBy("first_key", "index", "start").toLocalIterator())
+    rows = map(tuple, directory.select("first_key", "index", "start", "size", "archive").orderBy("part", "start").toLocalIterator())
     parts = []
     while not parts or blocks:
         blocks = list(islice(rows, DIRECTORY_ROWS))

@@ -78,6 +78,25 @@ def test_archive_round_trip(spark, tmp_path):
     assert archive.read_captures(empty, keys).count() == 0
 
 
+def test_pages_beside_frequent_urls_are_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "BLOCK", 30)
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        site = F.concat(F.lit("http://example.com/"), F.col("id") % 4)
+        url = F.when(F.col("id") % 5 == 0, F.concat(site, F.lit("/"), F.col("id"))).when(F.col("id") % 4 > 0, site)
+        pages = spark.range(6000).select(F.col("id").alias("page_id"), url.alias("url"), F.col("id").cast("string").alias("html"))
+        directory = archive.write_archive(pages, str(tmp_path))
+        assert directory.where("first_key = 'com,example)/2'").select("index").distinct().count() > 2
+        found = archive.read_captures(directory, pages.select(archive.capture_key(F.col("url")).alias("key")))
+        assert sorted(r.page_id for r in found.select("page_id").collect()) == list(range(6000))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     random.seed(2)
     words = [a + b for a in "ra lo mi ten sor vel".split() for b in "ka ne pur dim os al".split()]
