@@ -28,6 +28,9 @@ LEAST_CHARS = 16
 #: Characters whose hashes are computed at a time; a longer line is taken whole.
 CHARS = 1 << 17
 
+#: A character that is not blank to ``str.isspace``.
+_VISIBLE = r"[^\s\x1c-\x1f\x85\p{Z}]"
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -229,6 +232,29 @@ def repeated_lines(docs: DataFrame, folder: str, edits: int = MAX_EDITS) -> Data
         F.col("at.number").alias("number"), F.col("first.doc_id").alias("first_id"), F.col("first.number").alias("first_number")))).alias("repeats"))
 
 
+def copies(docs: DataFrame, repeats: DataFrame, folder: str) -> DataFrame:
+    """Documents (``doc_id``, ``text_hash``) with nothing new: each line stands in an earlier document.
+
+    ``repeats`` tells this of passages.  Shorter lines count if they are equal;
+    a document may have them all and still be a copy.  Blank lines don't count,
+    and a document of blank lines alone is no copy.
+    """
+    lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(_VISIBLE))
+    hashes = F.transform(F.filter("lines", lambda line: F.length(line) < LEAST_CHARS), lambda line: F.xxhash64(line))
+    own = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines")).where(F.size("lines") > 0).select(
+        "doc_id", "text_hash", F.size("lines").alias("n"), hashes.alias("short"))
+    gone = repeats.select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash"), F.size("repeats").alias("gone"))
+    same = F.expr("doc_id <=> gone_id and text_hash = gone_hash")
+    left = join_by_size(own, gone, same, "left").where(F.col("n") - F.size("short") == F.coalesce("gone", F.lit(0)))
+    doubtful = written(left.select("doc_id", "text_hash", F.explode_outer("short").alias("short_line")), folder, "doubtful")
+    wanted = written(doubtful.select("short_line").where("short_line is not null").distinct(), folder, "short-lines")
+    everywhere = own.select(F.explode("short").alias("short_line"), F.struct("doc_id", "text_hash").alias("at"))
+    first = written(join_by_size(everywhere, wanted, "short_line", "left_semi").groupBy("short_line").agg(F.min("at").alias("first")), folder, "first-short-lines")
+    new = F.coalesce(F.col("first").eqNullSafe(F.struct("doc_id", "text_hash")) & F.col("short_line").isNotNull(), F.lit(False))
+    return written(join_by_size(doubtful, first, "short_line", "left").groupBy("doc_id", "text_hash").agg(F.bool_or(new).alias("new"))
+                   .where("not new").select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")), folder, "copies")
+
+
 def without_lines(text: Column, numbers: Column) -> Column:
     """A text column without the lines of the given numbers; a text without such lines stays as it is."""
 
@@ -242,16 +268,21 @@ def without_lines(text: Column, numbers: Column) -> Column:
     return cut(text, numbers)
 
 
-def deduplicated(docs: DataFrame, folder: str, out: str, edits: int = MAX_EDITS) -> DataFrame:
+def deduplicated(docs: DataFrame, folder: str, out: str, edits: int = MAX_EDITS, keep_copies: bool = True) -> DataFrame:
     """``docs`` without repeated lines in ``text``, and a column ``out`` that lists what was removed.
 
     Every row stays, with the text that is left, perhaps an empty one.  A null
     text stays null.  Lines under ``LEAST_CHARS`` characters and blank ones
     stay.  Rows equal in id and text count as one document, so both keep the
     same lines.  Null ids come before others.  ``out`` replaces a column of that
-    name; it is null where nothing was removed.
+    name; it is null where nothing was removed.  Without ``keep_copies``,
+    documents with nothing new go, short lines and all.
     """
-    repeats = written(repeated_lines(docs, folder, edits), folder, "repeats").select(
+    found = written(repeated_lines(docs, folder, edits), folder, "repeats")
+    if not keep_copies:
+        gone = copies(docs, found, folder)
+        docs = join_by_size(docs, gone, docs["doc_id"].eqNullSafe(gone["copy_id"]) & (F.xxhash64(docs["text"]) == gone["copy_hash"]), "left_anti")
+    repeats = found.select(
         F.col("doc_id").alias("_repeat_id"), F.col("text_hash").alias("_repeat_hash"), F.col("repeats").alias("_repeats"))
     kept = docs.drop(out)
     found = join_by_size(kept, repeats, kept["doc_id"].eqNullSafe(repeats["_repeat_id"]) & (F.xxhash64(kept["text"]) == repeats["_repeat_hash"]), "left")

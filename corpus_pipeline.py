@@ -23,10 +23,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that stand in an earlier one; a document of such lines alone goes."""
+    """Documents without lines that stand in an earlier one; a document with nothing new goes whole."""
     repeats = free_name(docs, "repeats")
-    found = lines.deduplicated(docs, run_dir(spark, "pipeline-lines"), repeats)
-    left = found.where(F.col(repeats).isNull() | F.col("text").rlike(r"\S"))
+    left = lines.deduplicated(docs, run_dir(spark, "pipeline-lines"), repeats, keep_copies=False)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col(repeats).isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return left.select(docs.columns)

@@ -125,3 +125,13 @@ def test_repeated_lines_go(spark, tmp_path):
     assert found.where("doc_id = 3").first().repeats[0].first_id == 1
     assert found.count() == len(rows)
     assert lines.deduplicated(docs.limit(0), str(tmp_path / "b"), "repeats").count() == 0
+
+
+def test_copies_go_with_their_short_lines(spark, tmp_path):
+    a, b = "A first line that is long enough", "A second line that is long enough"
+    rows = [(1, f"Title\n{a}\n\nEnd."), (2, f"Title\n{a}\n\nEnd."), (3, f"{a}\nNew."), (4, f"End.\n{b}"), (5, "New.\nTitle"), (6, " \n"), (7, None),
+            (8, f"{b}\n\u00a0"), (None, "Other"), (9, "Other"), (1, f"Title\n{a}\n\nEnd.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = lines.deduplicated(docs, str(tmp_path / "a"), "repeats", keep_copies=False).select("doc_id", "text").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([rows[0], rows[0], (3, "New."), rows[3], rows[5], rows[6], rows[8]], key=str)
+    assert lines.deduplicated(docs, str(tmp_path / "b"), "repeats").count() == len(rows)

@@ -105,7 +105,8 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
         return "\n".join(" ".join(random.choices(words, k=15)) for _ in range(4))
 
     clean, question = [text() for _ in range(30)], text()
-    bad = [clean[0], clean[1].replace("\n", " ") , question, "too short", None, "%$# " * 40]  # invented junk
+    clean[2] += "\nThe end."
+    bad = [clean[0], clean[2], clean[1].replace("\n", " ") , question, "too short", None, "%$# " * 40]  # invented junk
     rows = [(n, t, "en", "s", len(t or ""), n) for n, t in enumerate(clean + bad)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, verdict long").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(n, 1, 0) for n in range(20)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
