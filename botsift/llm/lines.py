@@ -1,8 +1,9 @@
 """Line deduplication: remove lines that an earlier line matches, up to a few edits.
 
-Equal lines meet by their hash.  For lines that differ in up to ``MAX_EDITS``
-characters, each line is split into one segment more than that: one segment
-must be left unchanged.  Every line is entered under its segments, and looked
+Equal lines meet by their hash.  Others may differ in one character for each
+``CHARS_PER_EDIT`` of the shorter line, at least one and at most ``MAX_EDITS``.
+Each line is split into one segment more than that: one segment must be left
+unchanged.  Every line is entered under its segments, and looked
 up under the substrings that could be a segment of a line of its own length or
 slightly less.  Lines that meet are compared by the parity of their letters,
 then exactly by a banded bit-parallel edit distance.
@@ -22,7 +23,10 @@ from botsift.llm.cells import compare_in_cells
 from botsift.llm.common import join_by_size, run_dir, table, written
 from botsift.llm.components import components
 
-MAX_EDITS = 1
+#: Characters of a line for each edit that it may have.
+CHARS_PER_EDIT = 50
+#: Most edits, for lines of any length.  Lookup keys grow with its third power.
+MAX_EDITS = 3
 #: Shorter lines are no passages, and stay.
 LEAST_CHARS = 16
 #: Characters whose hashes are computed at a time; a longer line is taken whole.
@@ -83,7 +87,12 @@ def segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarra
     return [(i * size + np.maximum(0, i - (parts - longer)), size + (i >= parts - longer)) for i in range(parts)]
 
 
-def lookup_keys(lines: list[str], edits: int = MAX_EDITS) -> tuple[np.ndarray, np.ndarray]:
+def allowed_edits(length: np.ndarray | int, most: int = MAX_EDITS) -> np.ndarray:
+    """Edits between two lines that still match, by the length of the shorter one."""
+    return np.clip(length // CHARS_PER_EDIT, 1, most)
+
+
+def lookup_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray]:
     """Parity of each line's letters, and its lookup keys (a row per kind of key; 0 where there is none).
 
     Two lines within ``edits`` of each other have a key in common, and their
@@ -112,6 +121,23 @@ def lookup_keys(lines: list[str], edits: int = MAX_EDITS) -> tuple[np.ndarray, n
     return parity, np.array(keys)
 
 
+def banded_keys(lines: list[str], most: int = MAX_EDITS) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Parity of each line's letters, and its lookup keys for as many edits as its length allows.
+
+    A line slightly longer than those with fewer edits is looked up among them
+    too.  The last three bits of a key are the number of edits.
+    """
+    sizes = np.array([len(t) for t in lines])
+    parity, found = np.zeros(len(lines), np.uint64), [[] for _ in lines]
+    for edits in range(1, most + 1):
+        band = np.flatnonzero((allowed_edits(sizes, most) >= edits) & (allowed_edits(sizes - edits, most) <= edits))
+        if len(band):
+            parity[band], keys = lookup_keys([lines[i] for i in band], edits)
+            for i, own in zip(band, np.where(keys != 0, keys & ~np.uint64(7) | np.uint64(edits), np.uint64(0)).T, strict=True):
+                found[i].append(own[own != 0])
+    return parity, [np.concatenate(k) for k in found]
+
+
 def _blocks(texts: list[str | None]) -> Iterator[list[tuple[int, int, str]]]:
     """Lines long enough to be passages as (text, line number, line), in blocks of about ``CHARS`` characters."""
     block, size = [], 0
@@ -145,38 +171,35 @@ def line_table(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
                 rows, numbers, lines = zip(*block, strict=True)
                 hashed = [xxhash.xxh3_64_intdigest(t.encode()) for t in lines]
                 first = [h not in seen and not seen.add(h) for h in hashed]
-                parity, keys = lookup_keys(list(lines), edits)
-                offsets = np.cumsum([0, *(len(keys) * f for f in first)], dtype=np.int32)
+                parity, keys = banded_keys(list(lines), edits)
+                keys = [k if f else k[:0] for k, f in zip(keys, first, strict=True)]
+                offsets = np.cumsum([0, *map(len, keys)], dtype=np.int32)
                 where = pa.array(rows)
                 yield pa.RecordBatch.from_arrays([
                     ids.take(where), hashes.take(where), pa.array(numbers, pa.int32()),
                     pa.array(np.array(hashed, np.uint64).view(np.int64)), pa.array(parity.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.T[np.array(first)].ravel().view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys).view(np.int64))),
                 ], ["doc_id", "text_hash", "number", "line", "parity", "keys"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(scan, _LINES)
 
 
-def _meeting(edits: int):
-    """Pairs of rows (line, parity) of a cell whose parities are near; equal rows count once."""
-
-    def compare(rows: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort((rows[1], rows[0], runs))
-        rows, runs = rows[:, order], runs[order]
-        new = np.ones(len(runs), bool)
-        new[1:] = (runs[1:] != runs[:-1]) | (rows[:, 1:] != rows[:, :-1]).any(axis=0)
-        rows, runs = rows[:, new], runs[new]
-        pairs = [np.zeros((4, 0), np.int64)]
-        apart, left = 1, np.flatnonzero(runs[1:] == runs[:-1])
-        while len(left):
-            near = left[np.bitwise_count((rows[1, left] ^ rows[1, left + apart]).view(np.uint64)) <= 2 * edits]
-            pairs.append(np.concatenate([rows[:, near], rows[:, near + apart]]))
-            apart += 1
-            left = left[left + apart < len(runs)]
-            left = left[runs[left] == runs[left + apart]]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(pairs, axis=1)], ["a", "a_parity", "b", "b_parity"])
-
-    return compare
+def _meeting(rows: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
+    """Pairs of rows (line, parity, edits) of a cell whose parities are near enough for its edits; equal rows count once."""
+    order = np.lexsort((rows[1], rows[0], runs))
+    rows, runs = rows[:, order], runs[order]
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+    rows, runs = rows[:, new], runs[new]
+    pairs = [np.zeros((4, 0), np.int64)]
+    apart, left = 1, np.flatnonzero(runs[1:] == runs[:-1])
+    while len(left):
+        near = left[np.bitwise_count((rows[1, left] ^ rows[1, left + apart]).view(np.uint64)) <= 2 * rows[2, left]]
+        pairs.append(np.concatenate([rows[:2, near], rows[:2, near + apart]]))
+        apart += 1
+        left = left[left + apart < len(runs)]
+        left = left[runs[left] == runs[left + apart]]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(pairs, axis=1)], ["a", "a_parity", "b", "b_parity"])
 
 
 def _texts(docs: DataFrame, lines: DataFrame, wanted: DataFrame, folder: str) -> DataFrame:
@@ -193,23 +216,29 @@ def _texts(docs: DataFrame, lines: DataFrame, wanted: DataFrame, folder: str) ->
 
 
 def near_lines(docs: DataFrame, lines: DataFrame, folder: str, edits: int = MAX_EDITS) -> DataFrame:
-    """Verified links between different lines: structs ``a`` and ``b`` of hash and parity."""
-    keyed = lines.select(F.explode("keys").alias("key"), "line", "parity").where("key != 0")
-    met = compare_in_cells(keyed, ["key"], _meeting(edits), "a long, a_parity long, b long, b_parity long", folder)
+    """Verified links between different lines: structs ``a`` and ``b`` of hash and parity.
+
+    Most keys belong to one line only; they are left out before rows are moved.
+    """
+    keyed = lines.select(F.explode("keys").alias("key"), "line", "parity")
+    shared = written(keyed.groupBy("key").count().where("count > 1").select("key"), folder, "shared-keys")
+    meeting = written(join_by_size(keyed, shared, "key", "left_semi").withColumn("edits", F.col("key").bitwiseAND(F.lit(7))), folder, "meeting")
+    met = compare_in_cells(meeting, ["key"], _meeting, "a long, a_parity long, b long, b_parity long", folder)
     pairs = written(met.distinct(), folder, "pairs")
     a, b = (F.struct(F.col(n).alias("line"), F.col(f"{n}_parity").alias("parity")) for n in ("a", "b"))
     ends = written(pairs.select(F.explode(F.array(a, b)).alias("end")).select("end.*").distinct(), folder, "ends")
     texts = written(_texts(docs, lines, ends, folder), folder, "texts")
 
-    @F.arrow_udf("int")
-    def distance(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([edit_distance(x, y, edits) for x, y in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.int32())
+    @F.arrow_udf("boolean")
+    def match(left: pa.Array, right: pa.Array) -> pa.Array:
+        pairs = [(x, y, int(allowed_edits(min(len(x), len(y)), edits))) for x, y in zip(left.to_pylist(), right.to_pylist(), strict=True)]
+        return pa.array([edit_distance(x, y, most) <= most for x, y, most in pairs], pa.bool_())
 
     sides = pairs
     for side in ("a", "b"):
         sides = sides.join(texts.select(F.col("line").alias(side), F.col("parity").alias(f"{side}_parity"), F.col("text").alias(f"{side}_text")),
                            [side, f"{side}_parity"])
-    return sides.where(distance("a_text", "b_text") <= edits).select(a.alias("a"), b.alias("b"))
+    return sides.where(match("a_text", "b_text")).select(a.alias("a"), b.alias("b"))
 
 
 def repeated_lines(docs: DataFrame, folder: str, edits: int = MAX_EDITS) -> DataFrame:
@@ -217,8 +246,8 @@ def repeated_lines(docs: DataFrame, folder: str, edits: int = MAX_EDITS) -> Data
 
     ``repeats`` lists each such line's ``number`` from 0 and the ``first_id``
     and ``first_number`` of the line that stands for its class: the one in the
-    document with the smallest id.  Lines match if they are equal or within
-    ``edits``, also through other lines.
+    document with the smallest id.  Lines match if they are equal or within the
+    edits that their length allows, up to ``edits``, also through other lines.
     """
     docs = docs.select("doc_id", "text")
     lines = written(line_table(docs, edits), folder, "lines")

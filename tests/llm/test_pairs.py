@@ -111,6 +111,27 @@ def test_near_lines_share_a_key(edits):
         assert int(parity[i] ^ parity[i + 1]).bit_count() <= 2 * edits
 
 
+def test_lines_near_a_band_share_a_key():
+    random.seed(6)
+    for size in (*range(94, 106), *range(144, 156), 400):
+        for _ in range(20):
+            a = "".join(random.choices("abcdé fgh", k=size))
+            b = edited(a, min(3, size // 50))
+            most = int(lines.allowed_edits(min(len(a), len(b))))
+            if distance(a, b) <= most:
+                keys = lines.banded_keys([a, b])[1]
+                assert {k & 7 for k in map(int, set(keys[0]) & set(keys[1]))} >= {most}
+
+
+def test_longer_lines_may_have_more_edits(spark, tmp_path):
+    random.seed(7)
+    long, middle, short = ("".join(random.choices("abcdefgh ijklm", k=n)) for n in (335, 101, 60))
+    rows = [(1, long), (2, f"{long[:90]}XYZ{long[93:]}"), (3, f"{long[:200]}WXYZ{long[204:]}"), (4, middle), (5, f"X{middle[1:-1]}Y"), (6, f"X{middle[2:-1]}Y"),
+            (7, short), (8, f"X{short[1:-1]}Y")]
+    found = lines.deduplicated(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path), "repeats")
+    assert {r.doc_id for r in found.collect() if r.text} == {1, 3, 4, 7, 8}
+
+
 def test_repeated_lines_go(spark, tmp_path):
     a, b, c = "A first line that is long enough", "A second line that is long enough", "The third one is also long enough"
     rows = [
