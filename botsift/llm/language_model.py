@@ -28,7 +28,7 @@ from botsift.llm.words import byte_table, word_blocks
 SPACES = b" \t\n\x0b\x0c\r"
 #: Most words that are classes of their own, and the number of classes that the others share.
 OWN_CLASSES, SHARED_CLASSES = 127, 128
-#: Most words whose counts every task holds; the counts of rarer ones are joined.
+#: Most words whose counts every task holds, those with own classes included; the counts of rarer ones are joined.
 HELD_WORDS = 1 << 20
 #: Words before a word that its prediction sees, and numbers in a class's vector.
 CONTEXT, WIDTH = 3, 16
