@@ -1,17 +1,11 @@
 """Boosted trees: log-loss boosting with patience-based early stopping, and DART.
 
-Each round fits one ``DecisionTreeRegressor`` to the Newton step of the log
-loss, ``(y - p) / h`` with weight ``h = p (1 - p)``, and adds it at the learning
-rate.  (``GBTClassifier`` gives its first tree full weight whatever the rate.)
-Validation rows carry the same margins, so the loss of every round comes from
-one aggregation per ``CHUNK`` rounds.  The kept trees become a
-``GBTClassificationModel``, which scores, saves and loads like any other.
+Each round adds a tree fitted to the Newton step of the log loss, at the learning
+rate (:mod:`botsift.models.growing`).  The kept trees become Spark ML's own
+models, which score, save and load like any other.
 
 DART (dropout boosting, Rashmi and Gilad-Bachrach, 2015) takes the same steps
-for the ensemble with some trees left out.  Per-tree outputs of every row are
-kept as an array column, so dropping and rescaling trees is a column
-expression; the table is checkpointed to the shared folder every few rounds to
-keep the lineage short.
+for the ensemble with some trees left out.
 """
 
 from __future__ import annotations
@@ -25,15 +19,15 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.models.common import KEY, LABEL, assembler, with_label
+from botsift.models.common import KEY, LABEL, assembler
+from botsift.models.growing import Boosting, Tree, best_round, boost, reweighed
 from botsift.operators.dataset import stratified_split
-from botsift.operators.scores import log_loss
 from botsift.schemas import MODEL_FEATURES
-from botsift.session import checkpointed, join_path
+from botsift.session import join_path
 
 
 @dataclass
@@ -48,9 +42,6 @@ class BoostingSettings:
     max_bins: int = 32
 
 
-# Rounds between two checkpoints, each with one look at the validation losses.
-CHUNK = 10
-
 # Named presets: the main model and the faster small-tree variant (at most 16 leaves).
 MAIN_BOOSTER = BoostingSettings()
 SMALL_BOOSTER = BoostingSettings(rate=0.1, depth=4, max_rounds=2000)
@@ -73,14 +64,32 @@ def _sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def _newton_tree(rows: DataFrame, margin: Column, depth: int, max_bins: int, seed: int) -> DecisionTreeRegressionModel:
-    """A tree (output column ``_new``) that moves the margins of ``rows`` towards their labels ``_y``."""
-    p = _sigmoid(F.col("_margin"))
-    curve = F.greatest(p * (1 - p), F.lit(1e-6))
-    steps = rows.select("features", "_y", margin.alias("_margin")).select(
-        "features", ((F.col("_y") - p) / curve).alias("_step"), curve.alias("_curve"))
-    return DecisionTreeRegressor(featuresCol="features", labelCol="_step", weightCol="_curve", maxDepth=depth,
-                                 maxBins=max_bins, seed=seed, predictionCol="_new").fit(steps)
+def native_tree(tree: Tree, n_features: int, categories: dict[int, int]) -> DecisionTreeRegressionModel:
+    """Spark's own model of a tree; ``categories`` gives the number of values of features without order."""
+    context = SparkSession.active().sparkContext
+    gateway, jvm = context._gateway, context._jvm
+    kinds = jvm.org.apache.spark.ml.tree
+    counts = gateway.new_array(jvm.double, 3)
+    counts[0] = 1.0  # gains are sums already, so every node counts once
+    counts = jvm.org.apache.spark.mllib.tree.impurity.VarianceCalculator(counts, 1)
+    built: dict[int, object] = {}
+    for i in reversed(range(len(tree["value"]))):  # children come after their parents
+        feature, value = int(tree["feature"][i]), float(tree["value"][i])
+        if feature < 0:
+            built[i] = kinds.LeafNode(value, 0.0, counts)
+            continue
+        if feature in categories:
+            left = [c for c in range(categories[feature]) if int(tree["categories"][i]) >> c & 1]
+            values = gateway.new_array(jvm.double, len(left))
+            for place, category in enumerate(left):
+                values[place] = float(category)
+            split = kinds.CategoricalSplit(feature, values, categories[feature])
+        else:
+            split = kinds.ContinuousSplit(feature, float(tree["threshold"][i]))
+        children = (built.pop(int(tree[side][i])) for side in ("left", "right"))
+        built[i] = kinds.InternalNode(value, 0.0, float(tree["gain"][i]), *children, split, counts)
+    build = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    return DecisionTreeRegressionModel(build(f"tree_{random.getrandbits(48):012x}", built[0], n_features))
 
 
 def native_ensemble(trees: list[DecisionTreeRegressionModel], rate: float) -> GBTClassificationModel:
@@ -130,49 +139,25 @@ class BoostedFit:
     curve: list[float] = field(default_factory=list)
 
 
-def best_round(curve: list[float], patience: int) -> tuple[int, bool]:
-    """The first round (from 1) that ``patience`` further ones did not better, and True; else the best so far, and False."""
-    best = 0
-    for i, loss in enumerate(curve):
-        if loss < curve[best]:
-            best = i
-        if i - best >= patience:
-            return best + 1, True
-    return best + 1, False
-
-
 def train_boosted(train: DataFrame, settings: BoostingSettings = MAIN_BOOSTER,
-                  features: list[str] = MODEL_FEATURES) -> BoostedFit:
-    """Fit on ``train`` rows, stopping on a stratified validation share of them."""
+                  features: list[str] = MODEL_FEATURES, categories: dict[str, int] | None = None) -> BoostedFit:
+    """Fit on ``train`` rows, stopping on a stratified validation share of them.
+
+    ``categories`` gives the number of values of features whose values 0, 1, ... have no order.
+    """
     s = settings
     carved = stratified_split(train.select(KEY, LABEL, *features), KEY, LABEL, s.valid_share, s.seed)
-    vec = assembler(features)
-    # _steps: the margin at the last checkpoint, then what each later tree added.
-    rows = checkpointed(with_label(vec.transform(carved)).select(
-        "features", "_y", "split", F.array(F.lit(0.0)).alias("_steps")).hint("rebalance"))
-    trees: list[DecisionTreeRegressionModel] = []
-    curve: list[float] = []
-    stopped = False
-    while not stopped and len(trees) < s.max_rounds:
-        chunk = min(CHUNK, s.max_rounds - len(trees))
-        for _ in range(chunk):
-            tree = _newton_tree(rows.where("split = 'train'"), _total("_steps"), s.depth, s.max_bins, s.seed)
-            trees.append(tree)
-            rows = tree.transform(rows).select(
-                "features", "_y", "split", F.concat("_steps", F.array(s.rate * F.col("_new"))).alias("_steps"))
-        rows = checkpointed(rows)
-        losses = [F.avg(log_loss(F.col("_y"), _sigmoid(_total(F.slice("_steps", 1, i + 2))))) for i in range(chunk)]
-        curve += [math.inf if loss is None else loss for loss in rows.where("split = 'test'").agg(*losses).first()]
-        rows = rows.withColumn("_steps", F.array(_total("_steps")))
-        best, stopped = best_round(curve, s.patience)
-    model = PipelineModel(stages=[vec, native_ensemble(trees[:best], s.rate)])
+    named = {features.index(c): n for c, n in (categories or {}).items()}
+    plan = Boosting(s.rate, s.depth, s.max_rounds, s.patience, s.max_bins)
+    rows = carved.withColumn("fit", F.lit(0)).withColumn("held", F.col("split") == "test")
+    rounds = boost(rows, [plan], features, named)[0]
+    curve = [loss for loss, _ in rounds]
+    best, _ = best_round(curve, s.patience)
+    trees = [native_tree(tree, len(features), named) for _, tree in rounds[:best]]
+    model = PipelineModel(stages=[assembler(features), native_ensemble(trees, s.rate)])
     return BoostedFit(BoostedTrees(model, best, curve), best, curve)
 
 
-def _total(values: Column | str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
-
-
 def save_boosted(fit: BoostedFit, path: str) -> None:
     fit.model.save(path)
 
@@ -191,7 +176,6 @@ class DartSettings:
     drop_rate: float = 0.1
     skip_drop: float = 0.5
     seed: int = 1
-    checkpoint_every: int = 5
     max_bins: int = 32
 
 
@@ -247,37 +231,16 @@ def train_dart(train: DataFrame, settings: DartSettings = DartSettings(),
     """
     s = settings
     rng = random.Random(s.seed)
-    vec = assembler(features)
     prior = train.agg(F.avg(F.col(LABEL).cast("double"))).first()[0] or 0.5
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     base = math.log(prior / (1 - prior))
-    rows = (with_label(vec.transform(train.select(KEY, LABEL, *features)))
-            .select(KEY, "features", "_y", F.array().cast("array<double>").alias("_outs")))
-    rows = checkpointed(rows.hint("rebalance"))
-    trees: list[DecisionTreeRegressionModel] = []
+    dropped: list[tuple[int, ...]] = []
     weights: list[float] = []
     for r in range(s.rounds):
-        dropped = []
-        if trees and rng.random() >= s.skip_drop:
-            dropped = [i for i in range(len(trees)) if rng.random() < s.drop_rate]
-        active = [0.0 if i in dropped else w for i, w in enumerate(weights)]
-        margin = F.lit(base)
-        if trees:
-            wl = F.array(*[F.lit(w) for w in active])
-            margin = margin + F.aggregate(F.zip_with("_outs", wl, lambda a, b: a * b), F.lit(0.0),
-                                          lambda acc, x: acc + x)
-        tree = _newton_tree(rows, margin, s.depth, s.max_bins, s.seed + r)
-        k = len(dropped)
-        if k:
-            new_w = s.rate / (k + s.rate)
-            for i in dropped:
-                weights[i] *= k / (k + s.rate)
-        else:
-            new_w = s.rate
-        trees.append(tree)
-        weights.append(new_w)
-        rows = tree.transform(rows).select(KEY, "features", "_y",
-                                           F.concat("_outs", F.array("_new")).alias("_outs"))
-        if (r + 1) % s.checkpoint_every == 0:
-            rows = checkpointed(rows)
+        skips = r == 0 or rng.random() < s.skip_drop
+        dropped.append(() if skips else tuple(i for i in range(r) if rng.random() < s.drop_rate))
+        weights = reweighed(weights, dropped[-1], s.rate)
+    plan = Boosting(s.rate, s.depth, s.rounds, max_bins=s.max_bins, start=base, dropped=tuple(dropped))
+    rows = train.select(KEY, LABEL, *features).withColumn("fit", F.lit(0)).withColumn("held", F.lit(False))
+    trees = [native_tree(tree, len(features), {}) for _, tree in boost(rows, [plan], features)[0]]
     return DartModel(trees, weights, list(features), base)
