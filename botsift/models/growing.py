@@ -9,7 +9,7 @@ tasks, and scores all rows with the trees that come back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -167,9 +167,18 @@ def boost(rows: DataFrame, plans: list[Boosting], features: list[str], categorie
         table, fit = table.sort_by("id_str"), key[0].as_py()
         x = np.column_stack([np.nan_to_num(c.to_numpy()) for c in table.select([f"x{i}" for i in range(len(features))]).columns])
         found = list(grown_trees(x, table.column("label").to_numpy(), table.column("held").to_numpy(), plans[fit], named))
-        columns = {"fit": pa.array([fit] * len(found), pa.int32()), "number": pa.array(range(len(found)), pa.int32()), "loss": pa.array([x for x, _ in found])}
-        return pa.table(columns | {name: pa.array([tree[name] for _, tree in found], pa.list_(pa.from_numpy_dtype(kind))) for name, kind in _NODE.items()})
+        return _tree_table(fit, range(len(found)), found)
 
+    return _trained(rows, train, features, len(plans))
+
+
+def _tree_table(fit: int, numbers: range, found: list[tuple[float, Tree]]) -> pa.Table:
+    columns = {"fit": pa.array([fit] * len(found), pa.int32()), "number": pa.array(numbers, pa.int32()), "loss": pa.array([x for x, _ in found], pa.float64())}
+    return pa.table(columns | {name: pa.array([tree[name] for _, tree in found], pa.list_(pa.from_numpy_dtype(kind))) for name, kind in _NODE.items()})
+
+
+def _trained(rows: DataFrame, train: Callable[[tuple, pa.Table], pa.Table], features: list[str], fits: int) -> list[list[tuple[float, Tree]]]:
+    """Losses and trees of each fit, from one call of ``train`` for each on at most ``TRAINING_ROWS`` rows."""
     sizes = {r["fit"]: r["count"] for r in rows.groupBy("fit").count().collect()}
     share = F.lit(1.0)
     for fit, size in sizes.items():  # the largest hashes are left out, if there are too many rows
@@ -177,12 +186,66 @@ def boost(rows: DataFrame, plans: list[Boosting], features: list[str], categorie
     chosen = rows.where(F.pmod(F.xxhash64("id_str"), F.lit(1 << 30)) < share * (1 << 30)).select(
         "fit", "id_str", F.col("label").cast("double").alias("label"), "held", *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)])
     found = chosen.repartitionByRange(max(1, len(sizes)), "fit").groupBy("fit").applyInArrow(train, _TREES_DDL)
-    rounds: list[list[tuple[float, Tree]]] = [[] for _ in plans]
+    rounds: list[list[tuple[float, Tree]]] = [[] for _ in range(fits)]
     for row in sorted(found.toArrow().to_pylist(), key=lambda r: (r["fit"], r["number"])):
         rounds[row["fit"]].append((row["loss"], {name: np.array(row[name], kind) for name, kind in _NODE.items()}))
     return rounds
 
 
+def random_tree(x: np.ndarray, labels: np.ndarray, depth: int, random: np.random.Generator) -> Tree:
+    """An extremely randomised tree: each node draws features, and one split point within the range of each.
+
+    The draw with the purest halves is taken (Geurts, Ernst and Wehenkel,
+    2006).  Features that are constant in a node are not drawn.  ``value`` is a
+    node's share of label 1, and ``gain`` its rows.
+    """
+    drawn = max(1, int(np.sqrt(x.shape[1])))
+    rows, node, n_nodes, before, levels = np.arange(len(x)), np.zeros(len(x), np.int64), 1, 0, []
+    for level in range(depth + 1):
+        order = np.argsort(node, kind="stable")
+        rows, node = rows[order], node[order]
+        starts = np.searchsorted(node, np.arange(n_nodes))
+        size, ones = np.bincount(node, minlength=n_nodes), np.bincount(node, labels[rows], n_nodes)
+        found = {name: np.full(n_nodes, -1 if name in ("feature", "left", "right") else 0, kind) for name, kind in _NODE.items()}
+        found["value"], found["gain"] = ones / size, size.astype(float)
+        levels.append(found)
+        own = x[rows]
+        low, high = np.minimum.reduceat(own, starts), np.maximum.reduceat(own, starts)
+        split = (ones > 0) & (ones < size) & (high > low).any(axis=1) & (level < depth)
+        if not split.any():
+            break
+        tried = np.argsort(np.where(high > low, random.random(low.shape), 2), axis=1)[:, :drawn]
+        low, high = (np.take_along_axis(v, tried, axis=1) for v in (low, high))
+        points = low + (high - low) * random.random(low.shape)
+        points = np.where(points < high, points, low)  # both halves keep a row
+        on_left = np.take_along_axis(own, tried[node], axis=1) <= points[node]
+        left, left_ones = np.add.reduceat(on_left.astype(float), starts), np.add.reduceat(on_left * labels[rows][:, None], starts)
+        right, right_ones = size[:, None] - left, ones[:, None] - left_ones
+        mixed = left_ones * (1 - left_ones / np.maximum(left, 1)) + right_ones * (1 - right_ones / np.maximum(right, 1))
+        best = np.where(high > low, mixed, np.inf).argmin(axis=1)
+        nodes = np.arange(n_nodes)
+        child, before = 2 * np.cumsum(split) - 2, before + n_nodes
+        found["feature"][split], found["threshold"][split] = tried[nodes, best][split], points[nodes, best][split]
+        found["left"][split], found["right"][split] = before + child[split], before + child[split] + 1
+        stays = split[node]
+        went_left = on_left[np.arange(len(node)), best[node]]
+        rows, node, n_nodes = rows[stays], (child[node] + ~went_left)[stays], 2 * int(split.sum())
+    return {name: np.concatenate([v[name] for v in levels]) for name in _NODE}
+
+
+def random_forest(rows: DataFrame, trees: int, depth: int, seed: int, features: list[str], groups: int = 8) -> list[Tree]:
+    """Extremely randomised trees that each see all ``rows``, up to ``TRAINING_ROWS``; ``groups`` tasks share them out."""
+
+    def train(key: tuple, table: pa.Table) -> pa.Table:
+        table, fit = table.sort_by("id_str"), key[0].as_py()
+        x = np.column_stack([np.nan_to_num(c.to_numpy()) for c in table.select([f"x{i}" for i in range(len(features))]).columns])
+        labels, numbers = table.column("label").to_numpy(), range(fit, trees, groups)
+        return _tree_table(fit, numbers, [(0.0, random_tree(x, labels, depth, np.random.default_rng([seed, i]))) for i in numbers])
+
+    every = rows.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(min(groups, trees) - 1)))).withColumn("held", F.lit(False))
+    return [tree for found in _trained(every, train, features, groups) for _, tree in found]
+
+
 class TreeSum:
     """Trees as arrays of equal size, for scoring many rows with many trees at once; all features are numbers."""
 

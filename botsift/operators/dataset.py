@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from botsift.schemas import MODEL_FEATURES
+from botsift.schemas import DAY_PARTS, MODEL_FEATURES
 from botsift.session import checkpointed
 
 DEFAULT_BUCKETS = 4096
@@ -29,9 +29,9 @@ def join_features(profile: DataFrame, activity: DataFrame) -> DataFrame:
     return profile.join(activity.withColumnRenamed("user_id", "id_str"), "id_str", "inner")
 
 
-def attach_features(features: DataFrame, extra: DataFrame, key: str = "user_id") -> DataFrame:
-    """Add per-account columns from ``extra``, keeping every row of ``features``."""
-    return features.join(extra, key, "left")
+def attach_features(profile: DataFrame, activity: DataFrame) -> DataFrame:
+    """Profile features with the posting features of the same account; accounts without posts stay, with nulls."""
+    return profile.join(activity.withColumnRenamed("user_id", "id_str"), "id_str", "left")
 
 
 def _zero(field: T.StructField) -> Column:
@@ -170,6 +170,18 @@ def load_moments(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.json(path).first()["moments"])
 
 
+def with_day_part(model_input: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Model input with the creation day part as one column ``day_part`` and its number, and the features it leaves.
+
+    The number is the part's place in the day, and one more for ``unknown``.
+    """
+    flags = [f"created_at_time_{part}" for part in DAY_PARTS]
+    part = F.coalesce(*[F.when(F.col(flag) == 1, F.lit(i)) for i, flag in enumerate(flags)], F.lit(len(DAY_PARTS)))
+    names = F.array(*[F.lit(name) for name in (*DAY_PARTS, "unknown")])
+    rows = model_input.withColumn("day_part_index", part).withColumn("day_part", F.get(names, F.col("day_part_index")))
+    return rows, [*(f for f in MODEL_FEATURES if f not in flags), "day_part_index"]
+
+
 def index_day_part(df: DataFrame, col: str = "created_at_time") -> DataFrame:
     """Categorical index of the day part: 0 for the most frequent value, ties by
     name; null stays null.  ``StringIndexer`` adds the nominal metadata tree

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsift.functions import is_bot
+from botsift.operators.ordered import running_totals
 
 
 def first_labels(labels: DataFrame, key: str = "id", order: str = "line_no") -> DataFrame:
@@ -34,6 +35,20 @@ def labelled_classes(labels: DataFrame) -> DataFrame:
     return first_labels(labels).select("id", is_bot(F.col("label")).alias("class"))
 
 
+def doubted_labels(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """Scored accounts ranked by ``doubt``, the distance between ``label`` and ``probability``.
+
+    ``other_labels`` counts the account's label rows of the other class.
+    """
+    rows = labels.select(F.col("id").alias("id_str"), F.coalesce(is_bot(F.col("label")), F.lit(0)).alias("class"))
+    classes = rows.groupBy("id_str").agg(F.count_if(F.col("class") == 1).alias("bots"), F.count_if(F.col("class") != 1).alias("others"))
+    other = F.coalesce(F.when(F.col("label") == 1, F.col("others")).otherwise(F.col("bots")), F.lit(0))
+    doubt = F.abs(F.col("label") - F.col("probability"))
+    found = scored.join(classes, "id_str", "left").select("id_str", "label", other.alias("other_labels"), "probability", doubt.alias("doubt"))
+    ranked = running_totals(found.withColumn("_one", F.lit(1)), [], [F.desc("doubt"), F.asc("id_str")], {"rank": "_one"})
+    return ranked.select("id_str", "label", "other_labels", "probability", "doubt", F.col("rank").cast("int").alias("rank"))
+
+
 def label_conflicts(labels: DataFrame) -> DataFrame:
     """Ids labelled with at least two distinct values (null is a value), with the kept label."""
     agg = (labels.groupBy("id")

@@ -9,6 +9,7 @@ produce a stage table also write it under the shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 
@@ -19,8 +20,10 @@ from botsift.operators import accounts as acc
 from botsift.operators import activity as act
 from botsift.operators import classes as cls
 from botsift.operators import dataset as ds
+from botsift.operators import drift
 from botsift.operators import dump as dmp
 from botsift.operators import labels as lab
+from botsift.operators import network as net
 from botsift.operators import regularity as reg
 from botsift.operators import scores as sc
 from botsift.session import join_path, use_utc, work_dir
@@ -30,6 +33,9 @@ from botsift.sources.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 
+FIRST_QUARTER, SECOND_QUARTER = ((dt.datetime(2020, m, 1, tzinfo=dt.timezone.utc), dt.datetime(2020, m + 3, 1, tzinfo=dt.timezone.utc)) for m in (1, 4))
+
+
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, folder, name)
@@ -280,6 +286,18 @@ def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return sc.model_agreement(_labelled_predictions(spark, folder))
 
 
+# ---- networks and drift ------------------------------------------------------------------
+
+def propagate_bot_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """How bot-like unlabelled accounts are by the company they keep in the repost network."""
+    return net.propagated_scores(_read(spark, folder, "posts"), _read(spark, folder, "account_labels"))
+
+
+def posting_feature_drift(spark: SparkSession, folder: str, old: drift.Period = FIRST_QUARTER, new: drift.Period = SECOND_QUARTER) -> DataFrame:
+    """How far each posting feature's distribution moved between two quarters."""
+    return drift.feature_drift(_read(spark, folder, "posts"), old, new)
+
+
 # ---- crawl dump ------------------------------------------------------------------------
 
 def normalize_post_dump(spark: SparkSession, folder: str) -> DataFrame:

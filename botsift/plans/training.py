@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.models import boosting, ensemble, forests, linear
-from botsift.models.common import save, score, test_rows, train_rows
+from botsift.models.common import bot_probability, save, score, test_rows, train_rows
 from botsift.operators import dataset as ds
+from botsift.operators import labels as lab
 from botsift.operators import scores as sc
 from botsift.plans.pipeline import BotDetectionRun, input_versions, weighted_f1
-from botsift.schemas import MODEL_FEATURES
+from botsift.schemas import DAY_PARTS, MODEL_FEATURES
 from botsift.session import join_path, shared_dir, work_dir
-from botsift.sources.tables import is_complete, table_path, write_table
+from botsift.sources.tables import is_complete, read_table, table_path, write_and_read, write_table
 
 log = logging.getLogger(__name__)
 
@@ -89,9 +90,35 @@ def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_unbagged_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """100 depth-20 trees, each on all training rows."""
-    return _fit_and_score(spark, folder, "unbagged_forest",
-                          lambda t: forests.train_forest(t, forests.UNBAGGED_FOREST))
+    """100 extremely randomised trees of depth 20: all rows per tree, split points drawn at random."""
+    return _fit_and_score(spark, folder, "unbagged_forest", forests.train_random_splits)
+
+
+def train_subspace_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """100 depth-20 trees, each on all training rows, with random features and the best split points."""
+    return _fit_and_score(spark, folder, "subspace_forest",
+                          lambda t: forests.train_forest(t, forests.SUBSPACE_FOREST))
+
+
+def train_boosted_categorical(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosted classifier with the day part of account creation as one category without order."""
+    run = application_run(spark, folder)
+    rows, features = ds.with_day_part(run.model_input())
+    fit = boosting.train_boosted(train_rows(rows), run.booster, features, {"day_part_index": len(DAY_PARTS) + 1})
+    boosting.save_boosted(fit, join_path(run.out, "boosted_categorical_model"))
+    p = bot_probability()
+    scores = fit.model.transform(test_rows(rows)).select("id_str", "label", "day_part", p.alias("probability"), (p > 0.5).cast("int").alias("prediction"))
+    scores = write_and_read(scores, table_path(run.out, "boosted_categorical_scores"))
+    _report(scores, run.out, "boosted_categorical")
+    return scores
+
+
+def find_label_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled accounts by how strongly a forest that never saw them contradicts their label."""
+    run = application_run(spark, folder)
+    scored = ensemble.held_out_probability(run.model_input(), forests.RANDOM_FOREST)
+    found = lab.doubted_labels(scored, read_table(spark, folder, "account_labels"))
+    return write_and_read(found, table_path(run.out, "label_errors"))
 
 
 def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
