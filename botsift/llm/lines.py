@@ -1,16 +1,19 @@
 """Line deduplication: remove lines that an earlier line matches, up to a few edits.
 
 Equal lines meet by their hash.  Others may differ in one character for each
-``CHARS_PER_EDIT`` of the shorter line, at least one and at most ``MAX_EDITS``.
-Each line is split into one segment more than that: one segment must be left
-unchanged.  Every line is entered under its segments, and looked
-up under the substrings that could be a segment of a line of its own length or
+``CHARS_PER_EDIT`` of the shorter line, at least one and at most ``MAX_EDITS``,
+but not in their digits: dates, prices and numbers make lines of a table
+different.  Each line is split into one segment more than its edits: one segment
+must be left unchanged.  Every line is entered under its segments, and looked up
+under the substrings that could be a segment of a line of its own length or
 slightly less.  Lines that meet are compared by the parity of their letters,
-then exactly by a banded bit-parallel edit distance.
+then exactly by a banded bit-parallel edit distance.  A line goes only if it
+matches an earlier one that stays.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.llm.cells import compare_in_cells
 from botsift.llm.common import join_by_size, run_dir, table, written
-from botsift.llm.components import components
 
 #: Characters of a line for each edit that it may have.
 CHARS_PER_EDIT = 50
@@ -32,6 +33,10 @@ LEAST_CHARS = 16
 #: Characters whose hashes are computed at a time; a longer line is taken whole.
 CHARS = 1 << 17
 
+#: Bits of the sieve that tells which lines' texts are needed.
+SIEVE_BITS = 27
+
+_DIGITS = re.compile(r"\d+")
 #: A character that is not blank to ``str.isspace``.
 _VISIBLE = r"[^\s\x1c-\x1f\x85\p{Z}]"
 
@@ -153,110 +158,166 @@ def _blocks(texts: list[str | None]) -> Iterator[list[tuple[int, int, str]]]:
         yield block
 
 
-_LINES = "doc_id long, text_hash long, number int, line long, parity long, keys array<long>"
+def line_table(docs: DataFrame) -> DataFrame:
+    """Every passage-like line: where it stands, and its hash."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch.column(2).to_pylist()):
+                rows, numbers, lines = zip(*block, strict=True)
+                where = pa.array(rows)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(where), batch.column(1).take(where), pa.array(numbers, pa.int32()), _hashes(lines)],
+                                                 ["doc_id", "text_hash", "number", "line"])
+
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(scan, "doc_id long, text_hash long, number int, line long")
+
 
+def _hashes(lines: tuple[str, ...] | list[str]) -> pa.Array:
+    return pa.array(np.array([xxhash.xxh3_64_intdigest(t.encode()) for t in lines], np.uint64).view(np.int64))
 
-def line_table(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Every passage-like line: where it stands, its hash and parity, and its lookup keys.
 
-    A task gives keys only with the first of equal lines, so a line that is
-    everywhere has no more keys than there are tasks.
+def key_table(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """The lookup keys of every line, once per task: a line that is everywhere has no more entries than there are tasks."""
+    if not 1 <= edits <= 7:
+        raise ValueError("between 1 and 7 edits: a key has three bits for them")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for block in _blocks(batch.column(0).to_pylist()):
+                hashed = _hashes([line for _, _, line in block]).to_pylist()
+                new = {h: line for h, (_, _, line) in zip(hashed, block, strict=True) if h not in seen}
+                seen |= new.keys()
+                if new:
+                    keys = banded_keys(list(new.values()), edits)[1]
+                    numbers = [xxhash.xxh3_64_intdigest("".join(_DIGITS.findall(t)).encode()) & ~7 for t in new.values()]
+                    sizes = [len(k) for k in keys]
+                    all_keys = np.concatenate(keys) ^ np.repeat(np.array(numbers, np.uint64), sizes)
+                    yield pa.RecordBatch.from_arrays([pa.array(all_keys.view(np.int64)), pa.array(np.repeat(np.array(list(new)), sizes))], ["key", "line"])
+
+    return docs.select("text").mapInArrow(scan, "key long, line long")
+
+
+def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, line), sorted by key, whose key belongs to different lines; of a key's rows, two at most are kept in mind."""
+    open_rows, told = np.zeros((2, 0), np.int64), 0
+    for batch in batches:
+        rows = np.concatenate([open_rows, [c.to_numpy() for c in batch.columns]], axis=1)
+        if not rows.shape[1]:
+            continue
+        starts = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+        low, high = np.minimum.reduceat(rows[1], starts), np.maximum.reduceat(rows[1], starts)
+        several = np.repeat(low != high, np.diff(starts, append=rows.shape[1]))
+        several[:told] = False
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, several]], ["key", "line"])
+        last = [low[-1]] if low[-1] == high[-1] else [low[-1], high[-1]]
+        open_rows, told = np.array([[rows[0, -1]] * len(last), last]), len(last) if len(last) > 1 else 0
+
+
+def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line`` and ``text`` of the wanted lines, and of few others.
+
+    A sieve of fixed size goes to all tasks, so that only these lines are moved.
     """
+    word = F.shiftrightunsigned("line", 6).bitwiseAND(F.lit((1 << SIEVE_BITS - 6) - 1))
+    bits = wanted.groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(line & 63 as int)))").alias("bits")).toArrow()
+    sieve = np.zeros(1 << SIEVE_BITS - 6, np.int64)
+    sieve[bits.column(0).to_numpy()] = bits.column(1).to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(sieve)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            ids, hashes = batch.column(0), batch.column(1)
-            for block in _blocks(batch.column(2).to_pylist()):
-                rows, numbers, lines = zip(*block, strict=True)
-                hashed = [xxhash.xxh3_64_intdigest(t.encode()) for t in lines]
-                first = [h not in seen and not seen.add(h) for h in hashed]
-                parity, keys = banded_keys(list(lines), edits)
-                keys = [k if f else k[:0] for k, f in zip(keys, first, strict=True)]
-                offsets = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-                where = pa.array(rows)
-                yield pa.RecordBatch.from_arrays([
-                    ids.take(where), hashes.take(where), pa.array(numbers, pa.int32()),
-                    pa.array(np.array(hashed, np.uint64).view(np.int64)), pa.array(parity.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys).view(np.int64))),
-                ], ["doc_id", "text_hash", "number", "line", "parity", "keys"])
-
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(scan, _LINES)
-
-
-def _meeting(rows: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
-    """Pairs of rows (line, parity, edits) of a cell whose parities are near enough for its edits; equal rows count once."""
-    order = np.lexsort((rows[1], rows[0], runs))
-    rows, runs = rows[:, order], runs[order]
-    new = np.ones(len(runs), bool)
-    new[1:] = (runs[1:] != runs[:-1]) | (rows[:, 1:] != rows[:, :-1]).any(axis=0)
-    rows, runs = rows[:, new], runs[new]
-    pairs = [np.zeros((4, 0), np.int64)]
-    apart, left = 1, np.flatnonzero(runs[1:] == runs[:-1])
-    while len(left):
-        near = left[np.bitwise_count((rows[1, left] ^ rows[1, left + apart]).view(np.uint64)) <= 2 * rows[2, left]]
-        pairs.append(np.concatenate([rows[:2, near], rows[:2, near + apart]]))
-        apart += 1
-        left = left[left + apart < len(runs)]
-        left = left[runs[left] == runs[left + apart]]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(pairs, axis=1)], ["a", "a_parity", "b", "b_parity"])
-
-
-def _texts(docs: DataFrame, lines: DataFrame, wanted: DataFrame, folder: str) -> DataFrame:
-    """The text of each ``wanted`` line (its hash and parity), from one document that has it."""
-    places = (join_by_size(lines.drop("keys"), wanted, ["line", "parity"], "left_semi")
-              .groupBy("line", "parity").agg(F.min(F.struct("doc_id", "text_hash", "number")).alias("at"))
-              .groupBy(F.col("at.doc_id").alias("at_id"), F.col("at.text_hash").alias("at_hash"))
-              .agg(F.collect_list(F.struct("at.number", "line", "parity")).alias("wanted")))
-    own = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    found = join_by_size(own, written(places, folder, "places"), F.expr("doc_id <=> at_id and text_hash = at_hash"), "inner")
-    pieces = F.split("text", "\n", -1)
-    return found.select(F.explode(F.transform("wanted", lambda w: F.struct(
-        w["line"].alias("line"), w["parity"].alias("parity"), F.get(pieces, w["number"]).alias("text")))).alias("w")).select("w.*").dropDuplicates(["line", "parity"])
-
-
-def near_lines(docs: DataFrame, lines: DataFrame, folder: str, edits: int = MAX_EDITS) -> DataFrame:
-    """Verified links between different lines: structs ``a`` and ``b`` of hash and parity.
-
-    Most keys belong to one line only; they are left out before rows are moved.
+            for block in _blocks(batch.column(0).to_pylist()):
+                hashed = _hashes([line for _, _, line in block]).to_numpy()
+                held = shared.value[hashed >> 6 & (1 << SIEVE_BITS - 6) - 1] >> (hashed & 63) & 1
+                new = {int(hashed[i]): block[i][2] for i in np.flatnonzero(held) if int(hashed[i]) not in seen}
+                seen |= new.keys()
+                yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array(list(new.values()), pa.string())], ["line", "text"])
+
+    return docs.select("text").mapInArrow(scan, "line long, text string").groupBy("line").agg(F.first("text").alias("text"))
+
+
+def _leaders(edits: int):
+    """A function that links each line of a key to those earlier ones that it matches, if they match none before them.
+
+    So a group of near copies has about as many links as lines.  The price: of
+    two lines that match, both may stay if the earlier one itself matched a
+    line that then went.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, leaders = None, []
+        for batch in batches:
+            links = []
+            for own_key, line, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if own_key != key:
+                    key, leaders = own_key, []
+                points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) & np.uint64(63)
+                parity = int(np.bitwise_xor.reduce(np.uint64(1) << points))
+                found = []
+                for other, other_parity, other_text in leaders:
+                    if other == line:
+                        break  # the same line from another task
+                    most = min(edits, max(1, min(len(text), len(other_text)) // CHARS_PER_EDIT))
+                    if (parity ^ other_parity).bit_count() <= 2 * most and edit_distance(text, other_text, most) <= most:
+                        found.append((line, other))
+                else:
+                    if not found:
+                        leaders.append((line, parity, text))
+                    links += found
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in range(2)], ["line", "leader"])
+
+    return link
+
+
+def near_lines(docs: DataFrame, first: DataFrame, folder: str, edits: int = MAX_EDITS) -> DataFrame:
+    """Verified links from lines to earlier ones: columns ``line`` and ``leader``.
+
+    ``first`` tells where each line stands first.  Keys are shuffled once; most
+    belong to one line only and end there.
+    """
+    met = written(key_table(docs, edits).repartition("key").sortWithinPartitions("key").mapInArrow(_in_company, "key long, line long"), folder, "meeting")
+    texts = _line_texts(docs, met.select("line"))
+    rows = met.distinct().join(texts, "line").join(first.select("line", "first"), "line")
+    ordered = rows.repartition("key").sortWithinPartitions("key", "first", "line").select("key", "line", "text")
+    return written(ordered.mapInArrow(_leaders(edits), "line long, leader long").distinct(), folder, "near-lines")
+
+
+def replaced_lines(links: DataFrame, folder: str) -> DataFrame:
+    """Lines that go, each with one ``leader`` that stays.
+
+    A line without links stays, and those that it matches go; without them,
+    others may stay.  Each turn settles at least the earliest lines left.
     """
-    keyed = lines.select(F.explode("keys").alias("key"), "line", "parity")
-    shared = written(keyed.groupBy("key").count().where("count > 1").select("key"), folder, "shared-keys")
-    meeting = written(join_by_size(keyed, shared, "key", "left_semi").withColumn("edits", F.col("key").bitwiseAND(F.lit(7))), folder, "meeting")
-    met = compare_in_cells(meeting, ["key"], _meeting, "a long, a_parity long, b long, b_parity long", folder)
-    pairs = written(met.distinct(), folder, "pairs")
-    a, b = (F.struct(F.col(n).alias("line"), F.col(f"{n}_parity").alias("parity")) for n in ("a", "b"))
-    ends = written(pairs.select(F.explode(F.array(a, b)).alias("end")).select("end.*").distinct(), folder, "ends")
-    texts = written(_texts(docs, lines, ends, folder), folder, "texts")
-
-    @F.arrow_udf("boolean")
-    def match(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = [(x, y, int(allowed_edits(min(len(x), len(y)), edits))) for x, y in zip(left.to_pylist(), right.to_pylist(), strict=True)]
-        return pa.array([edit_distance(x, y, most) <= most for x, y, most in pairs], pa.bool_())
-
-    sides = pairs
-    for side in ("a", "b"):
-        sides = sides.join(texts.select(F.col("line").alias(side), F.col("parity").alias(f"{side}_parity"), F.col("text").alias(f"{side}_text")),
-                           [side, f"{side}_parity"])
-    return sides.where(match("a_text", "b_text")).select(a.alias("a"), b.alias("b"))
+    found = None
+    for turn in range(1 << 30):
+        if links.isEmpty():
+            return links if found is None else found
+        staying = links.select("leader").distinct().join(links.select(F.col("line").alias("leader")), "leader", "left_anti")
+        gone = written(links.join(staying, "leader").groupBy("line").agg(F.min("leader").alias("leader")), folder, f"gone-{turn}")
+        found = gone if found is None else found.union(gone)
+        left = links.join(gone.select("line"), "line", "left_anti").join(gone.select(F.col("line").alias("leader")), "leader", "left_anti")
+        links = written(left.select("line", "leader"), folder, f"undecided-{turn}")
 
 
 def repeated_lines(docs: DataFrame, folder: str, edits: int = MAX_EDITS) -> DataFrame:
     """Per document with repeats (``doc_id``, ``text_hash``): its lines that match an earlier one.
 
     ``repeats`` lists each such line's ``number`` from 0 and the ``first_id``
-    and ``first_number`` of the line that stands for its class: the one in the
-    document with the smallest id.  Lines match if they are equal or within the
-    edits that their length allows, up to ``edits``, also through other lines.
+    and ``first_number`` of the line that stays for it.  Lines match if they
+    are equal, or have equal digits and lie within the edits that their length
+    allows, up to ``edits``.  The earliest line is that in the document with
+    the smallest id.
     """
     docs = docs.select("doc_id", "text")
-    lines = written(line_table(docs, edits), folder, "lines")
-    roots = written(components(near_lines(docs, lines, folder, edits), folder), folder, "roots").select(
-        "node.line", "node.parity", F.col("root").alias("near"))
-    own, at = F.struct("line", "parity"), F.struct("doc_id", "text_hash", "number")
-    rooted = join_by_size(lines.drop("keys"), roots, ["line", "parity"], "left").select(F.coalesce("near", own).alias("root"), at.alias("at"))
-    classes = written(rooted.groupBy("root").agg(F.count("*").alias("n"), F.min("at").alias("first")).where("n > 1").drop("n"), folder, "classes")
-    later = join_by_size(rooted, classes, "root", "inner").where("at != first")
+    lines = written(line_table(docs), folder, "lines")
+    at = F.struct("doc_id", "text_hash", "number")
+    first = written(lines.groupBy("line").agg(F.count("*").alias("n"), F.min(at).alias("first")), folder, "first-lines")
+    gone = replaced_lines(near_lines(docs, first, folder, edits), folder)
+    kept = first.select(F.col("line").alias("leader"), F.col("first").alias("kept"))
+    classes = first.join(gone.join(kept, "leader"), "line", "left").where("n > 1 or kept is not null").select("line", F.coalesce("kept", "first").alias("first"))
+    later = lines.select("line", at.alias("at")).join(classes, "line").where("at != first")
     return later.groupBy("at.doc_id", "at.text_hash").agg(F.array_sort(F.collect_set(F.struct(
         F.col("at.number").alias("number"), F.col("first.doc_id").alias("first_id"), F.col("first.number").alias("first_number")))).alias("repeats"))
 

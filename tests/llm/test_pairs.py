@@ -129,7 +129,7 @@ def test_longer_lines_may_have_more_edits(spark, tmp_path):
     rows = [(1, long), (2, f"{long[:90]}XYZ{long[93:]}"), (3, f"{long[:200]}WXYZ{long[204:]}"), (4, middle), (5, f"X{middle[1:-1]}Y"), (6, f"X{middle[2:-1]}Y"),
             (7, short), (8, f"X{short[1:-1]}Y")]
     found = lines.deduplicated(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path), "repeats")
-    assert {r.doc_id for r in found.collect() if r.text} == {1, 3, 4, 7, 8}
+    assert {r.doc_id for r in found.collect() if r.text} == {1, 3, 4, 6, 7, 8}  # 6 matches 5 alone, which goes
 
 
 def test_repeated_lines_go(spark, tmp_path):
@@ -148,6 +148,40 @@ def test_repeated_lines_go(spark, tmp_path):
     assert lines.deduplicated(docs.limit(0), str(tmp_path / "b"), "repeats").count() == 0
 
 
+def test_lines_with_other_digits_stay(spark, tmp_path):
+    """Made-up lines of a timetable, each one edit from many others."""
+    rows = [(i, f"Flight {i:04d} left on time today") for i in range(1000)]
+    found = lines.deduplicated(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path), "repeats")
+    assert found.where("text = ''").count() == 0
+
+
+def test_lines_go_only_for_lines_that_stay(spark, tmp_path):
+    """In chains and groups of near lines, compared with every earlier line by the full table of edits."""
+    draw = random.Random(8)
+    random.seed(9)
+    texts = ["".join(draw.choices("abcdefgh ijklm", k=draw.choice([30, 60, 110, 170]))) for _ in range(12)]
+    for _ in range(150):
+        texts.append(edited(draw.choice(texts), draw.choice([0, 1, 1, 2, 3])))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r for r in lines.deduplicated(docs, str(tmp_path), "repeats").collect()}
+    stays = {i for i, row in found.items() if row.text}
+
+    def matching(i):
+        return {j for j in stays if j < i and distance(texts[i], texts[j]) <= lines.allowed_edits(min(len(texts[i]), len(texts[j])))}
+
+    for i, row in found.items():
+        if i not in stays:
+            assert row.repeats[0].first_id in matching(i)
+    # A line may escape if the one it was compared with went itself.
+    assert sum(bool(matching(i)) for i in stays) <= len(texts) // 20
+    assert len(stays) < len(texts) - 50
+
+
+def test_too_many_edits_are_refused(spark):
+    with pytest.raises(ValueError):
+        lines.key_table(spark.createDataFrame([], "text string"), 8)
+
+
 def test_copies_go_with_their_short_lines(spark, tmp_path):
     a, b = "A first line that is long enough", "A second line that is long enough"
     rows = [(1, f"Title\n{a}\n\nEnd."), (2, f"Title\n{a}\n\nEnd."), (3, f"{a}\nNew."), (4, f"End.\n{b}"), (5, "New.\nTitle"), (6, " \n"), (7, None),
