@@ -30,6 +30,8 @@ from botsift.session import join_path
 
 #: Captures in an index block.
 BLOCK = 1_000
+#: Blocks that one task reads, about.
+TASK_BLOCKS = 4
 #: Index blocks that tasks are told of at a time, about 100 MB.
 DIRECTORY_ROWS = 500_000
 #: Shortest payload that is stored once and only referred to after.
@@ -183,6 +185,8 @@ def _read_part(blocks: list[tuple], keys: DataFrame) -> DataFrame:
                     with system.open_input_file(index) as file:
                         lines = [line.split("\t") for line in gzip.decompress(file.read_at(length, start)).decode().split("\n")]
                     keys_there = [line[0] for line in lines]
+                    if archive:
+                        archive.close()
                     archive = system.open_input_file(name)
                 for _, at, length in lines[bisect_left(keys_there, key):bisect_right(keys_there, key)]:
                     found.append(parsed(archive.read_at(int(length), int(at))))
@@ -191,9 +195,12 @@ def _read_part(blocks: list[tuple], keys: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(found, schema=schema)
                         found, size = [], 0
             yield pa.RecordBatch.from_pylist(found, schema=schema)
+        if archive:
+            archive.close()
 
     places = keys.select("key").distinct().select(F.explode(blocks_of("key")).alias("block"), "key")
-    return places.repartition("block").sortWithinPartitions("block", "key").mapInArrow(read, _RECORD)
+    tasks = -(-len(blocks) // TASK_BLOCKS) or 1  # explicit: keys are small, but what they lead to is not
+    return places.repartition(tasks, "block").sortWithinPartitions("block", "key").mapInArrow(read, _RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

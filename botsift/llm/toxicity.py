@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsift.llm.common import id_remainder, run_dir, table, written
@@ -117,10 +117,16 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
-    """``text`` and ``toxic`` of up to ``rows`` labelled documents, and ``part``, from 0 to 3, by a hash of the id."""
+    """``text`` and ``toxic`` of up to ``rows`` labelled documents, and ``part``, from 0 to 3.
+
+    Each class is dealt to the parts in turn, in the order of a hash of the id,
+    so that few labels of a class still reach every part.
+    """
     known = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return docs.join(F.broadcast(known), "doc_id").select("text", "toxic", F.pmod(F.hash("doc_id"), F.lit(4)).alias("part"))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    dealt = known.withColumn("part", (place + 1) % 4)  # the trees' part comes first
+    return docs.join(F.broadcast(dealt), "doc_id").select("text", "toxic", "part")
 
 
 def toxicity(docs: DataFrame, labelled: DataFrame, folder: str, out: str, text: str = "text") -> DataFrame:

@@ -155,3 +155,14 @@ def test_toxicity_of_unseen_texts(spark, tmp_path):
     assert found.count() == len(rows) + 2
     untaught = toxicity.toxicity(docs, toxicity.labelled_sample(docs, labels.limit(0)), str(tmp_path / "b"), "score")
     assert {r.score for r in untaught.collect()} == {0.0}
+
+
+def test_few_toxic_labels_still_teach(spark, tmp_path):
+    random.seed(12)
+    plain = [f"w{i}" for i in range(60)]
+    rows = [(n, " ".join(random.choices(plain, k=40) + ["idiot", "you", "idiot"] * (n < 35)), int(n < 35)) for n in range(400)]  # invented insults
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    sample = toxicity.labelled_sample(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert {(r.part, r.toxic) for r in sample.select("part", "toxic").distinct().collect()} == {(p, t) for p in range(4) for t in range(2)}
+    found = toxicity.toxicity(docs, sample, str(tmp_path), "score").collect()
+    assert min(r.score for r in found if r.toxic) > max(r.score for r in found if not r.toxic)
