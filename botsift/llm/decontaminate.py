@@ -2,7 +2,7 @@
 
 Benchmark items are normalised to lower-case words and cut into windows of 13
 words; an item with fewer words is one window.  All windows form one
-Aho-Corasick automaton, and each text runs through it once,
+Aho-Corasick automaton over word numbers, and each text runs through it once,
 however many items there are.  Hits are reported as word ranges and as offsets
 in the original text.
 """
@@ -10,21 +10,22 @@ in the original text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import islice
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsift.llm.automaton import PatternSet
 from botsift.llm.common import free_name, table
 from botsift.session import checkpointed
 
 WINDOW = 13
-#: Windows in one automaton (about 70 MB in a Python worker); more items are scanned for in further passes.
-WINDOWS_PER_PASS = 20_000
+#: Windows in one automaton (some 200 MB in a Python worker), several times those of all common benchmarks together.
+#: It bounds what is broadcast: still more windows are scanned for in further passes.
+WINDOWS_PER_PASS = 1_000_000
 
 #: Digits, letters and everything beyond ASCII belong to words; A-Z becomes a-z, all else a space.
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -43,12 +44,6 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_NORMAL).split()
 
 
-def item_windows(text: str | None, length: int = WINDOW) -> set[tuple[bytes, ...]]:
-    """All windows of ``length`` words, or all words if there are fewer; none without words."""
-    words = words_of(text)
-    return {tuple(words[i:i + length]) for i in range(max(1, len(words) - length + 1))} if words else set()
-
-
 def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Inclusive word ranges in order, those that touch or overlap made one."""
     out: list[tuple[int, int]] = []
@@ -61,36 +56,32 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 class Scanner:
-    """The automaton of a set of windows, each with the ids of its items.
-
-    It reads normalised text: words in UTF-8, a byte as a character, with one
-    space before each word and after the last.
-    """
-
-    def __init__(self, windows: dict[tuple[bytes, ...], set[str]]):
-        self.automaton = ahocorasick.Automaton()
-        for window, items in windows.items():
-            self.automaton.add_word(_spaced(window), (len(window), items))
-        self.automaton.make_automaton()
-
-    def scan(self, text: str | None, before: dict | None = None) -> dict:
-        """Word count, merged hits and item ids of a text, joined with what an earlier pass found."""
-        words = words_of(text)
-        found = list(self.automaton.iter(_spaced(words))) if words and len(self.automaton) else []
-        if not found:
-            return before or {"n_words": len(words), "hits": [], "items": []}
-        ends = np.cumsum([len(w) + 1 for w in words])  # where the space after each word stands
-        last = np.searchsorted(ends, [end for end, _ in found]).tolist()
-        ranges = [(at - length + 1, at) for at, (_, (length, _)) in zip(last, found, strict=True)]
-        items = set().union(*(ids for _, (_, ids) in found))
-        if before:
-            ranges += [(h["first"], h["last"]) for h in before["hits"]]
-            items |= set(before["items"])
-        return {"n_words": len(words), "hits": list(located(text, merged(ranges))), "items": sorted(items)}
-
-
-def _spaced(words: Iterable[bytes]) -> str:
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
+    """The windows of benchmark items, and the items' ids."""
+
+    def __init__(self, patterns: PatternSet, ids: list[str | None]):
+        self.automaton, self.ids = patterns.automaton(), ids
+
+    def scan(self, texts: list[str | None], before: list[dict | None]) -> Iterator[dict]:
+        """Word count, merged hits and item ids of each text, joined with what an earlier pass found."""
+        numbered = [self.automaton.numbered(words_of(t)) for t in texts]
+        gap = np.zeros(1, np.int32)  # no window goes on from one text to the next
+        places, states = self.automaton.find(np.concatenate([part for n in numbered for part in (n, gap)]) if numbered else gap)
+        order = np.argsort(places, kind="stable")
+        places, states = places[order], states[order]
+        starts = np.cumsum([0, *(len(n) + 1 for n in numbered)])
+        bounds = np.searchsorted(places, starts)
+        for n, (text, words, earlier) in enumerate(zip(texts, numbered, before, strict=True)):
+            own = slice(bounds[n], bounds[n + 1])
+            if own.start == own.stop:
+                yield earlier or {"n_words": len(words), "hits": [], "items": []}
+                continue
+            last = places[own] - starts[n]
+            ranges = list(zip((last - self.automaton.sizes(states[own]) + 1).tolist(), last.tolist(), strict=True))
+            items = {self.ids[i] for i in self.automaton.owners_of(states[own])} - {None}
+            if earlier:
+                ranges += [(h["first"], h["last"]) for h in earlier["hits"]]
+                items |= set(earlier["items"])
+            yield {"n_words": len(words), "hits": list(located(text, merged(ranges))), "items": sorted(items)}
 
 
 def located(text: str, runs: list[tuple[int, int]]) -> Iterator[dict]:
@@ -103,18 +94,17 @@ def located(text: str, runs: list[tuple[int, int]]) -> Iterator[dict]:
         yield {"first": first, "last": last, "start": head.start(), "end": tail.end()}
 
 
-def _passes(items: DataFrame, item_id: str, text: str, length: int, size: int) -> Iterator[dict]:
-    """Windows with their item ids, in dicts of about ``size`` windows; one empty dict without items."""
-    block: dict[tuple[bytes, ...], set[str]] = {}
-    begun = False
+def _passes(items: DataFrame, item_id: str, text: str, length: int, size: int) -> Iterator[Scanner]:
+    """Scanners for about ``size`` windows each; one that finds nothing without items."""
+    patterns, ids, begun = PatternSet(length), [], False
     for row in items.select(F.col(item_id).cast("string"), F.col(text)).toLocalIterator():
-        for window in item_windows(row[1], length):
-            block.setdefault(window, set()).update([row[0]] if row[0] is not None else [])
-        if len(block) >= size:
-            yield block
-            block, begun = {}, True
-    if block or not begun:
-        yield block
+        patterns.add(words_of(row[1]))
+        ids.append(row[0])
+        if patterns.windows >= size:
+            yield Scanner(patterns, ids)
+            patterns, ids, begun = PatternSet(length), [], True
+    if ids or not begun:
+        yield Scanner(patterns, ids)
 
 
 def find_contamination(
@@ -136,14 +126,13 @@ def find_contamination(
     spark = docs.sparkSession
     result = docs.drop(out)
     previous = None
-    for windows in _passes(items, item_id, item_text, length, windows_per_pass):
-        shared = spark.sparkContext.broadcast(windows)
+    for scanner in _passes(items, item_id, item_text, length, windows_per_pass):
+        shared = spark.sparkContext.broadcast(scanner)
 
         @F.arrow_udf(_RESULT_DDL)
         def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            scanner = Scanner(shared.value)
             for texts, before in batches:
-                yield pa.array(map(scanner.scan, texts.to_pylist(), before.to_pylist()), _RESULT)
+                yield pa.array(shared.value.scan(texts.to_pylist(), before.to_pylist()), _RESULT)
 
         if previous:
             result = checkpointed(result)

@@ -12,6 +12,7 @@ by their bits in the end.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import accumulate, combinations
 from math import comb
@@ -29,6 +30,9 @@ from botsift.llm.components import components
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
+#: Bytes of a text whose shingles are hashed at a time.
+BLOCK = 1_000_000
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
 
 #: Bits in a segment, and those of a 64-bit word that are the lower ones of their segment.
 SEGMENT = 2
@@ -37,18 +41,42 @@ _LOW = np.uint64(0x5555555555555555)
 CELL = 1_000
 
 
-def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
-    """64 bits: each is set if it is set in over half of the shingles' hashes; 0 without words."""
-    found = (text or "").encode().lower().split()
-    if not found:
-        return 0
-    joined = b" ".join(found)
-    ends = list(accumulate(len(w) + 1 for w in found))
-    starts = [0, *ends][:max(1, len(found) - words + 1)]
-    hashes = [xxhash.xxh64_intdigest(joined[a:b - 1], HASH_SEED)
-              for a, b in zip(starts, ends[words - 1:] or ends[-1:], strict=True)]
+def _word_lists(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text, in lists of about ``BLOCK`` bytes."""
+    at = 0
+    while at < len(text):
+        blank = _BLANK.search(text, at + BLOCK)
+        end = blank.start() if blank else len(text)
+        yield text[at:end].split()
+        at = end
+
+
+def _bit_counts(words: list[bytes], size: int) -> np.ndarray:
+    """How many hashes of the words' shingles have each bit set."""
+    joined = b" ".join(words)
+    ends = list(accumulate(len(w) + 1 for w in words))
+    hashes = [xxhash.xxh64_intdigest(joined[a:b - 1], HASH_SEED) for a, b in zip([0, *ends], ends[size - 1:], strict=False)]
     bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return int.from_bytes(np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(hashes), bitorder="little").tobytes(), "little")
+    return bits.sum(axis=0, dtype=np.int64)
+
+
+def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
+    """64 bits: each is set if it is set in over half of the shingles' hashes; 0 without words.
+
+    Bits are counted block by block, so a long text needs little more memory than itself.
+    """
+    counts, shingles, held = np.zeros(64, np.int64), 0, []
+    for found in _word_lists((text or "").encode().lower()):
+        held += found
+        if len(held) >= words:
+            counts += _bit_counts(held, words)
+            shingles += len(held) - words + 1
+            held = held[len(held) - words + 1:]
+    if not shingles:
+        if not held:
+            return 0
+        counts, shingles = _bit_counts(held, len(held)), 1
+    return int.from_bytes(np.packbits(2 * counts > shingles, bitorder="little").tobytes(), "little")
 
 
 def fingerprints(text: Column, words: int = SHINGLE_WORDS) -> Column:

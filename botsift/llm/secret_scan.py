@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsift.llm.common import join_by_size, run_dir, table, written
-from botsift.session import join_path, path_exists
+from botsift.session import join_path, path_exists, shared_dir
 
 #: What each rule matches, in order; findings at one place follow this order.
 RULES = {
@@ -96,11 +96,19 @@ def listed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda f: F.concat_ws(":", F.get(names, f["rule"]), f["start"], f["end"])), ",")
 
 
+def ledger_of(spark: SparkSession, folder: str) -> str:
+    """Where the ledger of a table folder is kept from run to run: under the session's shared folder."""
+    return join_path(shared_dir(spark), "botsift", "secret-ledgers", hashlib.sha256(folder.encode()).hexdigest()[:16])
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts for the base rules, their digest, and all spans."""
+    """Secrets in every document: counts for the base rules, their digest, and all spans.
+
+    Contents that an earlier run over the same folder scanned under the present rules are not scanned again.
+    """
     run = run_dir(spark, "secrets")
     docs = table(spark, folder, "documents").select(F.col("doc_id").alias("path"), "text")
-    found = scan_versions(docs, join_path(run, "ledger"), run)
+    found = scan_versions(docs, ledger_of(spark, folder), run)
     rules = F.transform("findings", lambda f: f["rule"])
     count = [(F.size(rules) - F.size(F.array_remove(rules, n))).cast("long").alias(f"n_{name}") for n, name in enumerate(BASE)]
     base = F.filter("findings", lambda f: f["rule"] < len(BASE))
