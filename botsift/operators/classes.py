@@ -66,6 +66,20 @@ def source_mix_by_class(posts: DataFrame, labels: DataFrame) -> DataFrame:
             .select("class", "source", "posts", "authors", (F.col("posts") / F.col("total")).alias("share")))
 
 
+def source_switching_by_class(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Authors per class, and those who posted from more than one client within a UTC day.
+
+    Two different clients show as a least and a greatest one, so a day keeps
+    two values however many posts it has.
+    """
+    days = (posts.dropna(subset=["user_id", "created_at", "source"]).groupBy("user_id", F.to_date("created_at").alias("day"))
+            .agg((F.min("source") != F.max("source")).alias("switched")))
+    authors = days.groupBy("user_id").agg(F.max("switched").alias("switched"))
+    classes = labelled_classes(labels).withColumnRenamed("id", "user_id")
+    counts = authors.join(classes, "user_id").groupBy("class").agg(F.count("*").alias("authors"), F.count_if("switched").alias("switchers"))
+    return counts.withColumn("share", F.col("switchers") / F.col("authors"))
+
+
 def _bot_share(df: DataFrame, key: str) -> DataFrame:
     return (df.groupBy(key)
             .agg(F.count(F.lit(1)).alias("accounts"), F.sum(is_bot(F.col("label"))).cast("long").alias("bots"))
@@ -129,6 +143,15 @@ s AS (SELECT c.class, p.source, count(*) AS posts, count(DISTINCT p.user_id) AS
 SELECT class, source, posts, authors, posts / sum(posts) OVER (PARTITION BY class) AS share FROM s
 """.format(classes=FIRST_CLASSES_SQL)
 
+SOURCE_SWITCHING_BY_CLASS_SQL = """
+WITH c AS ({classes}),
+d AS (SELECT user_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT source) > 1 AS switched
+      FROM posts WHERE created_at IS NOT NULL AND source IS NOT NULL GROUP BY ALL),
+a AS (SELECT user_id, bool_or(switched) AS switched FROM d GROUP BY user_id)
+SELECT class, count(*) AS authors, count(*) FILTER (WHERE switched) AS switchers, count(*) FILTER (WHERE switched) / count(*) AS share
+FROM a JOIN c ON c.id = a.user_id GROUP BY class
+""".format(classes=FIRST_CLASSES_SQL)
+
 
 def _duck_profile_time(col: str) -> str:
     """DuckDB text-to-timestamp for platform or ISO time text (UTC)."""

@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
 The input folder holds ``accounts``, ``account_labels``, ``posts``,
-``post_dump`` and ``model_scores`` as Parquet.  Each job pins the session to
+``post_dump``, ``timelines`` and ``model_scores`` as Parquet.  Each job pins the session to
 UTC, reads only the tables it needs (Catalyst prunes columns and pushes
 filters into the scan) and returns a DataFrame; jobs whose purpose is to
 produce a stage table also write it under the shared checkpoint folder.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from botsift.operators import accounts as acc
 from botsift.operators import activity as act
+from botsift.operators import campaigns
 from botsift.operators import classes as cls
 from botsift.operators import dataset as ds
 from botsift.operators import drift
@@ -26,6 +27,7 @@ from botsift.operators import labels as lab
 from botsift.operators import network as net
 from botsift.operators import regularity as reg
 from botsift.operators import scores as sc
+from botsift.operators import trends
 from botsift.session import join_path, use_utc, work_dir
 from botsift.sources.tables import read_table, table_path, write_and_read
 from botsift.sources.versioned import VersionedTable
@@ -221,6 +223,28 @@ def source_mix_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return cls.source_mix_by_class(_read(spark, folder, "posts"), _read(spark, folder, "account_labels"))
 
 
+def source_switching_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each class's authors who post from more than one client within a day."""
+    return cls.source_switching_by_class(_read(spark, folder, "posts"), _read(spark, folder, "account_labels"))
+
+
+# ---- campaigns and trends ------------------------------------------------------------
+
+def texts_shared_by_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts that several accounts posted as their own, with their spread and number of bots."""
+    return campaigns.texts_shared_by_accounts(_read(spark, folder, "posts"), _read(spark, folder, "account_labels"))
+
+
+def find_coordinated_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of accounts that repeatedly post the same texts at the same time."""
+    return campaigns.coordinated_groups(_read(spark, folder, "timelines"), _read(spark, folder, "account_labels"))
+
+
+def trends_without_bots(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """Each week's top hashtags with and without the posts of likely bots."""
+    return trends.trends_without_bots(_read(spark, folder, "posts"), _read(spark, folder, "model_scores"), top=top)
+
+
 # ---- stored scores -------------------------------------------------------------------
 
 def _labelled_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["accounts", "account_labels", "posts", "post_dump", "model_scores"]
+TABLES = ["accounts", "account_labels", "posts", "post_dump", "model_scores", "timelines"]
 
 
 def data_dir(name: str) -> str:

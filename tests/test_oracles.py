@@ -6,11 +6,13 @@ from oracle import assert_same, data_dir
 
 from botsift.operators import accounts as accs
 from botsift.operators import activity as act
+from botsift.operators import campaigns
 from botsift.operators import classes as cls
 from botsift.operators import dump as dmp
 from botsift.operators import labels as lab
 from botsift.operators import regularity as reg
 from botsift.operators import scores as sc
+from botsift.operators import trends
 from botsift.plans import jobs
 
 CASES = {
@@ -53,6 +55,10 @@ CASES = {
     "profile_features_notebook": (jobs.profile_features_notebook, accs.PROFILE_FEATURES_NOTEBOOK_SQL),
     "normalize_post_dump": (jobs.normalize_post_dump, dmp.NORMALIZE_POST_DUMP_SQL),
     "upsert_dump_into_posts": (jobs.upsert_dump_into_posts, dmp.UPSERT_DUMP_INTO_POSTS_SQL),
+    "source_switching_by_class": (jobs.source_switching_by_class, cls.SOURCE_SWITCHING_BY_CLASS_SQL),
+    "texts_shared_by_accounts": (jobs.texts_shared_by_accounts, campaigns.TEXTS_SHARED_BY_ACCOUNTS_SQL),
+    "find_coordinated_groups": (jobs.find_coordinated_groups, campaigns.COORDINATED_GROUPS_SQL),
+    "trends_without_bots": (jobs.trends_without_bots, trends.TRENDS_WITHOUT_BOTS_SQL),
 }
 ORDERED = {"preview_posts", "reply_flag_value_counts"}
 
