@@ -72,7 +72,7 @@ def _packed(tree: list[tuple[float, list]], weight: float) -> Leaves:
             place, tighter = (1, np.fmin) if side == "<=" else (0, np.fmax)
             low_high[place] = tighter(low_high[place], limit)
         limits.append(own)
-    shape = len(tree), max(1, *map(len, limits)) if len(limits) > 1 else 1
+    shape = len(tree), max(1, *map(len, limits))
     feature, low, high = np.zeros(shape, np.int64), np.full(shape, np.nan), np.full(shape, np.nan)
     for i, own in enumerate(limits):
         for j, (name, (least, most)) in enumerate(own.items()):
