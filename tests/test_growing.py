@@ -74,6 +74,14 @@ def test_rows_beyond_the_bound_are_left_out(spark, monkeypatch):
     assert len({t["gain"][0] for t in trees}) == 1 and 50 < trees[0]["gain"][0] < 160
 
 
+def test_unbagged_trees_learn_from_every_row(spark, monkeypatch):
+    monkeypatch.setattr(growing, "TRAINING_ROWS", 100)
+    data = [(f"{i:04d}", int(i % 4 == 0), 0.0) for i in range(999)] + [("9999", 1, 1.0)]
+    train = spark.createDataFrame(data, "id_str string, label int, x double")
+    found = score(forests.train_random_splits(train, forests.ForestSettings(trees=4), ["x"]), train)
+    assert {(r[0], round(r[1], 9)) for r in found.select(F.col("id_str") == "9999", "probability").distinct().collect()} == {(False, round(250 / 999, 9)), (True, 1.0)}
+
+
 def test_boosters_never_see_held_out_rows_and_stack(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(240, len(MODEL_FEATURES)))
