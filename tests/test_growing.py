@@ -104,3 +104,17 @@ def test_held_out_probabilities_cover_every_row(spark):
     schema = "id_str string, label int, " + ", ".join(f"{c} double" for c in MODEL_FEATURES)
     found = ensemble.held_out_probability(spark.createDataFrame(rows, schema), forests.ForestSettings(trees=3, depth=2), k=3)
     assert found.where("probability between 0 and 1").count() == 60
+
+
+def test_the_rest_of_a_node_equals_what_counting_gives():
+    """Only the smaller half of a node is counted, in pairs of features while its rows are many."""
+    rng = np.random.default_rng(1)
+    n, grower = 9000, growing._Grower(rng.normal(size=(9000, 5)), 8, {})
+    weights = tuple(np.rint(rng.random(n) * growing.UNIT) / growing.UNIT for _ in range(2))
+    parent = rng.integers(0, 2, n)
+    node = 2 * parent + (rng.random(n) < 0.2)
+    above = grower._sums(np.arange(n), parent, weights, 2)
+    wide = np.array([True, False, True, True])
+    halves = grower._halves(above, wide, np.arange(n), node, weights)
+    plain = np.array([[[np.bincount(bins[node == i], w[node == i], grower.width) for bins in grower.bins] for i in np.flatnonzero(wide)] for w in weights])
+    assert np.array_equal(halves, plain)
