@@ -223,3 +223,11 @@ def test_selection_ranks_candidates_and_refits_the_leader(spark, planted_input,
     assert rows[0]["auc"] == rows[1]["auc"] > rows[2]["auc"] > 0.5
     acc, majority = accuracy(score(leader, planted_input.where("split = 'test'")))
     assert acc > majority
+
+
+def test_rounds_and_levels_start_no_jobs_of_their_own(spark, planted_input):
+    from botsift.models import ensemble
+    train, jobs = planted_input.where("split = 'train'"), spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs(None))
+    ensemble.cross_validate_log_loss(train, k=3, rounds=40)
+    assert len(set(jobs(None)) - before) < 40
