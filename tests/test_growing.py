@@ -118,3 +118,11 @@ def test_the_rest_of_a_node_equals_what_counting_gives():
     halves = grower._halves(above, wide, np.arange(n), node, weights)
     plain = np.array([[[np.bincount(bins[node == i], w[node == i], grower.width) for bins in grower.bins] for i in np.flatnonzero(wide)] for w in weights])
     assert np.array_equal(halves, plain)
+
+
+def test_a_fixed_number_of_rounds_learns_from_every_row(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("cast(id as string) id_str", "cast(id % 4 = 0 as int) label", "cast(id % 4 as double) part")
+    monkeypatch.setattr(growing, "TRAINING_ROWS", 1)
+    model = boosting.train_rounds(rows, growing.Boosting(1.0, 1, 1), ["part"])
+    leaves = model.stages[-1].trees[0]._java_obj.rootNode()
+    assert leaves.leftChild().prediction() == pytest.approx(50 / 26) and leaves.rightChild().prediction() == pytest.approx(-150 / 76)
