@@ -126,3 +126,26 @@ def test_a_fixed_number_of_rounds_learns_from_every_row(spark, monkeypatch):
     model = boosting.train_rounds(rows, growing.Boosting(1.0, 1, 1), ["part"])
     leaves = model.stages[-1].trees[0]._java_obj.rootNode()
     assert leaves.leftChild().prediction() == pytest.approx(50 / 26) and leaves.rightChild().prediction() == pytest.approx(-150 / 76)
+
+
+def test_trees_take_turns_until_every_row_was_learned_from(monkeypatch):
+    rng, seen, grow = np.random.default_rng(2), [], growing._Grower.grow
+    monkeypatch.setattr(growing._Grower, "grow", lambda self, rows, *rest: (seen.append(rows), grow(self, rows, *rest))[1])
+    x, held = rng.normal(size=(1000, 2)), np.arange(1000) % 5 == 0
+    labels = (x[:, 0] > 0).astype(float)
+    found = list(growing.grown_trees(x, labels, held, growing.Boosting(0.5, 3, 8), {}, most=200))
+    assert [len(rows) for rows in seen] == [200] * 8
+    assert np.array_equal(np.sort(np.concatenate(seen[:4])), np.flatnonzero(~held))
+    margins = growing.TreeSum([tree for _, tree in found], 0.5).margins(x)
+    assert found[-1][0] == pytest.approx(np.logaddexp(0, np.where(labels == 1, -margins, margins))[held].mean())
+
+
+def test_a_stored_ensemble_equals_one_built_node_by_node(spark):
+    rng = np.random.default_rng(6)
+    x = np.column_stack([rng.normal(size=400).round(1), rng.integers(0, 4, 400)])
+    labels = ((x[:, 0] > 0) ^ (x[:, 1] == 2)).astype(float)
+    trees = [t for _, t in growing.grown_trees(x, labels, np.zeros(400, bool), growing.Boosting(0.3, 3, 4), {1: 4})]
+    built = boosting.native_ensemble([boosting.native_tree(t, 2, {1: 4}) for t in trees], 0.3)
+    stored = boosting.stored_ensemble(trees, 0.3, 2, {1: 4})
+    assert stored.toDebugString.splitlines()[1:] == built.toDebugString.splitlines()[1:] and stored.treeWeights == built.treeWeights
+    assert stored.featureImportances.toArray() == pytest.approx(built.featureImportances.toArray())
